@@ -74,17 +74,24 @@ def convert_currency(prices: DataFrame, rates: DataFrame, target: str, value: st
     currency), so the plan is two equi-joins the planner may broadcast.
     """
     r = rates.select("week_start", "currency", "per_eur")
-    src = r.select("week_start", F.col("currency").alias("_src"), F.col("per_eur").alias("_src_rate"))
-    tgt = r.where(F.col("currency") == F.lit(target)).select("week_start", F.col("per_eur").alias("_tgt_rate"))
-    joined = prices.join(src, (prices["week_start"] == src["week_start"]) & (prices["currency"] == src["_src"]), "left").drop(src["week_start"])
-    joined = joined.join(tgt, "week_start", "left")
+    src = r.select(
+        F.col("week_start").alias("_src_week"), F.col("currency").alias("_src"), F.col("per_eur").alias("_src_rate")
+    )
+    tgt = r.where(F.col("currency") == F.lit(target)).select(
+        F.col("week_start").alias("_tgt_week"), F.col("per_eur").alias("_tgt_rate")
+    )
+    joined = prices.join(
+        src, (F.col("week_start") == F.col("_src_week")) & (F.col("currency") == F.col("_src")), "left"
+    ).join(tgt, F.col("week_start") == F.col("_tgt_week"), "left")
     src_rate = F.when(F.col("currency") == "EUR", F.lit(1.0)).otherwise(F.col("_src_rate"))
     tgt_rate = F.lit(1.0) if target == "EUR" else F.col("_tgt_rate")
     converted = F.when(F.col("currency") == F.lit(target), F.col(value)).otherwise(
         F.try_divide(F.col(value), src_rate) * tgt_rate
     )
-    return joined.drop("_src", "_src_rate", "_tgt_rate").withColumn(value, converted).withColumn(
-        "target", F.lit(target)
+    return (
+        joined.withColumn(value, converted)
+        .drop("_src_week", "_src", "_src_rate", "_tgt_week", "_tgt_rate")
+        .withColumn("target", F.lit(target))
     )
 
 

@@ -65,6 +65,12 @@ class FuelBuild:
         """Current observations: one row per (series, obs_date)."""
         return feeds.latest_landing(self.clean_observations)
 
+    @cached_property
+    def spot_raw(self) -> DataFrame:
+        """Qualifying spot rows before revisions are resolved (repeats kept),
+        kept for the duplicate check."""
+        return self.clean_observations.where(F.col("feed") == "spot")
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return feeds.quarantine_feed_rows(self.inputs.feed_rows)

@@ -102,7 +102,7 @@ def ingest_price_bulletin(workbook_cells: DataFrame, members: DataFrame) -> Data
         sheet_tax("sheet").alias("tax"),
         (parse_decimal("text") / F.lit(1000.0)).alias("eur_per_l"),
     ).where(F.col("obs_date").isNotNull() & F.col("eur_per_l").isNotNull())
-    return keep_members(typed, members)
+    return keep_members(typed, members).select("file", "obs_date", "cc", "fuel", "tax", "eur_per_l")
 
 
 def rejected_bulletin_files(workbook_cells: DataFrame) -> DataFrame:

@@ -111,5 +111,5 @@ def audit_feed_pages(feed_rows: DataFrame, page_size: int = FEED_PAGE_SIZE) -> D
         F.col("last_page").cast("int").alias("last_page"),
         F.col("last_page_rows").cast("bigint").alias("last_page_rows"),
         (F.col("last_page_rows") < F.lit(page_size)).alias("complete"),
-        ~((F.col("first_page") == 1) & (F.col("pages") == F.col("last_page"))).alias("gap"),
+        (~((F.col("first_page") == 1) & (F.col("pages") == F.col("last_page")))).alias("gap"),
     )
