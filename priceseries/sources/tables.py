@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 TABLE_NAMES = (
     "feed_rows",
@@ -28,9 +29,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def with_instant_timestamps(df: DataFrame) -> DataFrame:
+    """Landing times are UTC instants; Parquet files written without the
+    UTC flag read as zone-less timestamps. Cast those to instants (the
+    session zone is UTC, so the value is unchanged)."""
+    if not any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(
+        *[
+            df[f.name].cast("timestamp").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else df[f.name]
+            for f in df.schema.fields
+        ]
+    )
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return with_instant_timestamps(spark.read.parquet(table_path(data_dir, name)))
 
 
 @dataclass
