@@ -275,6 +275,9 @@ def _closure(names) -> list[str]:
 def statement(steps, select: str) -> str:
     """``select`` preceded by the named steps and everything they need."""
     ctes = ",\n".join(f"{n} AS ({STEPS[n]})" for n in _closure(steps))
+    body = select.lstrip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:]}"
     return f"WITH {ctes}\n{select}"
 
 
@@ -494,3 +497,162 @@ ORACLE_SQL.update({
     "stream_feed_observations": ORACLE_SQL["ingest_feed_observations"],
     "upsert_observations": ORACLE_SQL["ingest_feed_observations"],
 })
+
+# Spreads as staged: crude spreads on every axis week, the gasoil spread only
+# on weeks with gasoil rows.
+STEPS["wspreads"] = """
+    SELECT market, series_key, week_start, value AS usd_per_bbl FROM wpoints
+    WHERE series_key IN ('ulsd_brent', 'ulsd_wti')
+       OR (series_key = 'gasoil_brent' AND week_start IN (SELECT week_start FROM gas_weekly))"""
+_NEEDS["wspreads"] = ("wpoints", "gas_weekly")
+STEPS["latest"] = f"""
+    SELECT cc, fuel, tax, currency, max(week_start) AS week_start, arg_max({_round('value', 4)}, week_start) AS value
+    FROM retail WHERE value IS NOT NULL GROUP BY ALL"""
+_NEEDS["latest"] = ("retail",)
+
+ORACLE_SQL.update({
+    "select_series_fallback": statement(
+        ["wpoints"],
+        """SELECT market,
+                  CASE WHEN bool_or(series_key = 'gasoil_brent') THEN 'gasoil_brent'
+                       WHEN bool_or(series_key = 'ulsd_brent') THEN 'ulsd_brent'
+                       WHEN bool_or(series_key = 'ulsd_wti') THEN 'ulsd_wti' END AS chosen,
+                  NOT bool_or(series_key = 'gasoil_brent') AS fell_back
+           FROM wpoints GROUP BY market""",
+    ),
+    "omitted_members": statement(
+        ["observed"],
+        """SELECT s.fuel, s.tax, c.cc, coalesce(m.name_en, 'United States') AS label
+           FROM (SELECT DISTINCT cc FROM observed) c
+           CROSS JOIN (SELECT * FROM (VALUES ('gasoline'), ('diesel')) f(fuel),
+                                     (VALUES ('with'), ('wo')) t(tax)) s
+           LEFT JOIN members m ON m.cc = c.cc
+           WHERE NOT EXISTS (SELECT 1 FROM observed o WHERE o.cc = c.cc AND o.fuel = s.fuel AND o.tax = s.tax)""",
+    ),
+    "latest_value": statement(["latest"], "SELECT cc, fuel, tax, week_start, value FROM latest"),
+    "retail_extremes": statement(
+        ["latest", "asof_rates"],
+        """WITH eur AS (
+             SELECT l.fuel, l.tax, l.cc,
+                    CASE WHEN l.currency = 'EUR' THEN l.value ELSE l.value / r.per_eur END AS value_eur
+             FROM latest l LEFT JOIN asof_rates r ON r.currency = l.currency AND r.week_start = l.week_start),
+           ranked AS (
+             SELECT *, row_number() OVER (PARTITION BY fuel, tax ORDER BY value_eur DESC, cc) AS rnk,
+                       count(*) OVER (PARTITION BY fuel, tax) AS n
+             FROM eur WHERE value_eur IS NOT NULL)
+           SELECT fuel, tax, cc, value_eur, CAST(rnk AS INTEGER) AS rnk,
+                  CASE WHEN rnk <= 2 THEN 'top' WHEN rnk > n - 2 THEN 'bottom'
+                       WHEN cc = 'SE' THEN 'focus' ELSE 'us' END AS reason
+           FROM ranked WHERE rnk <= 2 OR rnk > n - 2 OR cc IN ('SE', 'US')""",
+    ),
+    "check_survey_unique": statement(
+        ["bulletin", "us_raw"],
+        """SELECT 'V2b' AS "check",
+                  file || '|' || strftime(date_trunc('week', obs_date), '%Y-%m-%d') || '|' || cc || '|' || fuel || '|' || tax
+                    AS key_text,
+                  count(*) AS n
+           FROM bulletin GROUP BY file, date_trunc('week', obs_date), cc, fuel, tax HAVING count(*) > 1
+           UNION ALL
+           SELECT 'V2c', strftime(week_start, '%Y-%m-%d') || '|' || fuel, count(*)
+           FROM us_raw GROUP BY week_start, fuel HAVING count(*) > 1""",
+    ),
+    "check_members_present": statement(
+        ["bulletin"],
+        """WITH w AS (SELECT max(date_trunc('week', obs_date))::DATE AS wk FROM bulletin
+                     WHERE fuel = 'diesel' AND tax = 'with')
+           SELECT 'V3' AS "check", w.wk AS week_start, m.cc FROM members m, w
+           WHERE w.wk IS NOT NULL AND NOT EXISTS (
+             SELECT 1 FROM bulletin b WHERE b.cc = m.cc AND b.fuel = 'diesel' AND b.tax = 'with'
+                                        AND date_trunc('week', b.obs_date) = w.wk)
+           UNION ALL
+           SELECT 'V3', NULL, NULL FROM w WHERE w.wk IS NULL""",
+    ),
+    "check_value_ranges": statement(
+        ["retail", "wspreads"],
+        """SELECT 'V4' AS "check", r.cc AS key_text, r.week_start, r.value
+           FROM retail r JOIN members m ON m.cc = r.cc AND m.is_focus
+           WHERE r.fuel = 'diesel' AND r.tax = 'with' AND r.value IS NOT NULL AND (r.value < 1.0 OR r.value > 3.0)
+           UNION ALL
+           SELECT 'V5', series_key, week_start, usd_per_bbl FROM wspreads
+           WHERE market = 'HB000000' AND series_key IN ('ulsd_brent', 'ulsd_wti')
+             AND usd_per_bbl IS NOT NULL AND (usd_per_bbl < -20 OR usd_per_bbl > 120)""",
+    ),
+    "check_freshness": statement(
+        ["axis", "wspreads", "bulletin", "dspreads"],
+        f"""WITH e AS (SELECT max(week_start) AS e FROM axis),
+                s AS (SELECT max(week_start) AS d FROM wspreads
+                      WHERE market = 'HB000000' AND usd_per_bbl IS NOT NULL),
+                b AS (SELECT max(date_trunc('week', obs_date))::DATE AS d FROM bulletin),
+                y AS (SELECT max(obs_date) AS d FROM dspreads WHERE market = 'HB000000' AND usd_per_bbl IS NOT NULL)
+            SELECT "check", last_date, lag_days FROM (
+              SELECT 'V7' AS "check", s.d AS last_date, CAST(datediff('day', s.d, e.e) AS INTEGER) AS lag_days
+              FROM e, s WHERE s.d IS NULL OR datediff('day', s.d, e.e) > 21
+              UNION ALL
+              SELECT 'V7b', b.d, CAST(datediff('day', b.d, e.e) AS INTEGER) FROM e, b
+              WHERE b.d IS NULL OR datediff('day', b.d, e.e) > 14
+              UNION ALL
+              SELECT 'V16', y.d, CAST(datediff('day', y.d, {BUILT_ON}) AS INTEGER) FROM y
+              WHERE y.d IS NULL OR datediff('day', y.d, {BUILT_ON}) > 20)""",
+    ),
+    "check_leg_coverage": statement(
+        ["wpivot", "spot_legs"],
+        """WITH legs AS (
+             SELECT market, 'ulsd' AS leg, week_start FROM wpivot WHERE ulsd_usd_per_gal IS NOT NULL
+             UNION ALL SELECT market, 'brent', week_start FROM wpivot WHERE brent_usd_per_bbl IS NOT NULL
+             UNION ALL SELECT market, 'wti', week_start FROM wpivot WHERE wti_usd_per_bbl IS NOT NULL)
+           SELECT 'V13' AS "check", l.market, l.leg, l.week_start, count(s.value) AS n_obs
+           FROM legs l LEFT JOIN spot_legs s ON s.market = l.market AND s.leg = l.leg
+                AND s.obs_date BETWEEN l.week_start AND l.week_start + 6
+           GROUP BY ALL HAVING count(s.value) < 3""",
+    ),
+    "check_day_axis_unique": statement(
+        ["day_axis"],
+        """SELECT 'V15' AS "check", obs_date, count(*) AS n FROM day_axis GROUP BY obs_date HAVING count(*) > 1""",
+    ),
+    "check_region_members": statement(
+        ["reg_raw"],
+        """SELECT 'dup' AS kind, series, week_start, count(*) AS n FROM reg_raw
+           GROUP BY series, week_start HAVING count(*) > 1
+           UNION ALL
+           SELECT 'absent', c.series, w.wk, 0 FROM series_catalog c,
+                  (SELECT max(week_start) AS wk FROM reg_raw) w
+           WHERE c.geo IN ('state', 'padd') AND w.wk IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM reg_raw r WHERE r.series = c.series AND r.week_start = w.wk)""",
+    ),
+    "summarise_violations": statement(
+        ["clean"],
+        """WITH v AS (SELECT series, obs_date FROM clean WHERE feed = 'spot' GROUP BY ALL HAVING count(*) > 1),
+                k AS (SELECT series || '@' || strftime(obs_date, '%Y-%m-%d') AS key,
+                             row_number() OVER (ORDER BY series, obs_date) AS rn FROM v)
+           SELECT 'V2a' AS "check", count(*) AS n_violations,
+                  string_agg(CASE WHEN rn <= 5 THEN key END, ', ' ORDER BY rn) AS first_keys
+           FROM k HAVING count(*) > 0""",
+    ),
+    "record_build_meta": """
+        SELECT run_id, built_on, coalesce(strict, true) AS strict, min_week_obs,
+               strftime(built_on, '%Y-%m-%d') AS generated
+        FROM build_runs WHERE min_week_obs IS NOT NULL""",
+    "pack_series": statement(
+        ["wpoints"],
+        f"""SELECT market, series_key, v AS "values", CAST(len(v) AS INTEGER) AS n FROM (
+              SELECT market, series_key,
+                     CASE WHEN count(value) = 0 THEN []::DOUBLE[]
+                          ELSE list({_round('value', 2)} ORDER BY week_start) END AS v
+              FROM wpoints GROUP BY market, series_key)""",
+    ),
+    "pack_rates": statement(
+        ["asof_rates"],
+        f"""SELECT c.currency, r.rates FROM (VALUES ('USD'), ('SEK')) c(currency)
+            LEFT JOIN (SELECT currency, list({_round('per_eur', 4)} ORDER BY week_start) AS rates
+                       FROM asof_rates GROUP BY currency) r ON r.currency = c.currency""",
+    ),
+    "unpack_series": statement(
+        ["wpoints", "axis"],
+        f"""SELECT market, series_key, CAST(row_number() OVER (PARTITION BY market, series_key ORDER BY week_start) - 1
+                                            AS INTEGER) AS position,
+                   week_start, {_round('value', 2)} AS value
+            FROM wpoints
+            WHERE (market, series_key) IN (SELECT market, series_key FROM wpoints GROUP BY ALL
+                                           HAVING count(value) > 0)""",
+    ),
+})
