@@ -21,9 +21,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around numbers: blank, tab, line breaks, form feed.
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(c) -> Column:
     """Text with leading and trailing white space removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def is_iso_date_text(c) -> Column:
@@ -32,17 +36,18 @@ def is_iso_date_text(c) -> Column:
     Impossible days (the 31st of February) and any padding, time part or other
     order are rejected. NULL text gives false.
     """
-    c = _col(c)
-    return F.coalesce(
-        (F.length(c) == 10) & c.rlike(_ISO_DATE_PATTERN) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(),
-        F.lit(False),
-    )
+    return F.coalesce(iso_date(c).isNotNull(), F.lit(False))
 
 
 def iso_date(c) -> Column:
-    """The date written by strict YYYY-MM-DD text, else NULL."""
+    """The date written by strict YYYY-MM-DD text, else NULL.
+
+    The pattern admits only the exact shape; the cast then rejects impossible
+    days. Casting text to a date is a fixed-format parse, far cheaper per row
+    than a pattern-driven date formatter.
+    """
     c = _col(c)
-    return F.when(is_iso_date_text(c), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def decimal_text(c) -> Column:

@@ -43,40 +43,60 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_staging(b: FuelBuild, root: str) -> dict:
+# Staging tables in dependency order, each with the build attribute it
+# stores. Current observations come first: every later table is planned only
+# after the tables it reads were written, so it reads their stored copies and
+# the landed feed rows are resolved once per build, not once per table.
+STAGING_ATTRIBUTES = (
+    ("observations", "observations"),
+    ("spot_raw", "spot_raw"),
+    ("spot_daily", "spot_legs"),
+    ("retail_us_raw", "us_retail_raw"),
+    ("region_raw", "regional_raw"),
+    ("bulletin_raw", "bulletin_prices"),
+    ("week_calendar", "week_axis"),
+    ("fx_weekly", "exchange_rates_weekly"),
+    ("legs_weekly", "pivot_weekly_legs"),
+    ("weekly_spreads", "weekly_spreads"),
+    ("day_axis", "day_axis"),
+    ("legs_daily", "daily_legs"),
+    ("daily_spreads", "daily_spreads"),
+    ("daily_means", "trailing_means"),
+)
+
+
+def _settings_row(b: FuelBuild) -> DataFrame:
+    s = b.settings
+    return b.spark.createDataFrame(
+        [(s.strict, s.min_week_obs, s.built_on)], "strict boolean, min_week_obs int, built_on date"
+    )
+
+
+def write_staging(b: FuelBuild, root: str) -> tuple[dict, FuelBuild]:
     """Write every staging table (replacing the previous ones) and the
-    quarantine, and return the staging tables read back from storage, so the
-    checks and documents run on the stored data and the lineage is cut."""
-    tables = quality.staging_tables(b)
+    quarantine, in dependency order. Returns the staging tables read back
+    from storage and a build whose tables read from them, so the checks and
+    documents run on the stored data with the lineage cut at each table."""
+    sb = FuelBuild(b.spark, b.inputs, b.settings)
     stored = {}
-    for name, df in tables.items():
+    meta_path = _join(root, "staging", "build_meta")
+    _settings_row(b).write.mode("overwrite").parquet(meta_path)
+    stored["build_meta"] = b.spark.read.parquet(meta_path)
+    for name, attribute in STAGING_ATTRIBUTES:
         path = _join(root, "staging", name)
-        df.write.mode("overwrite").parquet(path)
+        getattr(sb, attribute).write.mode("overwrite").parquet(path)
         stored[name] = b.spark.read.parquet(path)
-    b.quarantine.write.mode("overwrite").parquet(_join(root, "quarantine"))
-    return stored
+        sb.__dict__[attribute] = stored[name]
+    sb.quarantine.write.mode("overwrite").parquet(_join(root, "quarantine"))
+    return stored, sb
 
 
-def stored_build(spark: SparkSession, root: str, b: FuelBuild, stored: dict) -> FuelBuild:
-    """A build whose derived tables read from the written staging tables."""
+def stored_build(spark: SparkSession, b: FuelBuild, stored: dict) -> FuelBuild:
+    """A build whose staged tables read from ``stored`` (name to DataFrame)."""
     sb = FuelBuild(spark, b.inputs, b.settings)
-    sb.__dict__.update(
-        {
-            "spot_raw": stored["spot_raw"],
-            "spot_legs": stored["spot_daily"],
-            "us_retail_raw": stored["retail_us_raw"],
-            "regional_raw": stored["region_raw"],
-            "bulletin_prices": stored["bulletin_raw"],
-            "week_axis": stored["week_calendar"],
-            "exchange_rates_weekly": stored["fx_weekly"],
-            "pivot_weekly_legs": stored["legs_weekly"],
-            "weekly_spreads": stored["weekly_spreads"],
-            "day_axis": stored["day_axis"],
-            "daily_legs": stored["legs_daily"],
-            "daily_spreads": stored["daily_spreads"],
-            "trailing_means": stored["daily_means"],
-        }
-    )
+    for name, attribute in STAGING_ATTRIBUTES:
+        if stored.get(name) is not None:
+            sb.__dict__[attribute] = stored[name]
     return sb
 
 
@@ -115,8 +135,7 @@ def run_build(spark: SparkSession, data_dir: str, root: str, settings: BuildSett
     is published, and the summary says why.
     """
     b = FuelBuild.load(spark, data_dir, settings)
-    stored = write_staging(b, root)
-    sb = stored_build(spark, root, b, stored)
+    stored, sb = write_staging(b, root)
 
     report = quality.staging_check_report(sb, stored)
     report.write.mode("overwrite").parquet(_join(root, "report"))
@@ -218,5 +237,5 @@ def reverify_build(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
         )
     settings = stored_settings(spark, root)
     b = FuelBuild.load(spark, data_dir, settings)
-    sb = stored_build(spark, root, b, stored)
+    sb = stored_build(spark, b, stored)
     return quality.staging_check_report(sb, stored)

@@ -414,8 +414,10 @@ def summarise_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered staging check report of a build with the default settings."""
-    return quality.staging_check_report(_build(spark, data_dir))
+    """The ordered staging check report of a build with the default settings,
+    run on its staging tables as written to a fresh folder."""
+    stored, sb = build.write_staging(_build(spark, data_dir), fresh_dir(spark, "build"))
+    return quality.staging_check_report(sb, stored)
 
 
 def check_document_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,9 +471,7 @@ def reverify_build(spark: SparkSession, data_dir: str) -> DataFrame:
     stored build with its own stored settings."""
     settings = _publishable_settings(spark, data_dir)
     root = fresh_dir(spark, "build")
-    b = FuelBuild.load(spark, data_dir, settings)
-    stored = build.write_staging(b, root)
-    del stored
+    build.write_staging(FuelBuild.load(spark, data_dir, settings), root)
     return build.reverify_build(spark, data_dir, root)
 
 

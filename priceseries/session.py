@@ -29,6 +29,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+# Folders made for local sessions that were started without a checkpoint dir.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that written tables, stream checkpoints and lineage
     cuts go to: the cluster's ``spark.checkpoint.dir``.
@@ -39,16 +43,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running priceseries jobs")
-    root = tempfile.mkdtemp(prefix="priceseries-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
+    if root is None:
+        root = tempfile.mkdtemp(prefix="priceseries-ckpt-")
+        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     return root
 
 
