@@ -18,7 +18,9 @@ Folder layout below a build root::
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,26 +45,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-# Staging tables in dependency order, each with the build attribute it
-# stores. Current observations come first: every later table is planned only
-# after the tables it reads were written, so it reads their stored copies and
-# the landed feed rows are resolved once per build, not once per table.
-STAGING_ATTRIBUTES = (
-    ("observations", "observations"),
-    ("spot_raw", "spot_raw"),
-    ("spot_daily", "spot_legs"),
-    ("retail_us_raw", "us_retail_raw"),
-    ("region_raw", "regional_raw"),
-    ("bulletin_raw", "bulletin_prices"),
-    ("week_calendar", "week_axis"),
-    ("fx_weekly", "exchange_rates_weekly"),
-    ("legs_weekly", "pivot_weekly_legs"),
-    ("weekly_spreads", "weekly_spreads"),
-    ("day_axis", "day_axis"),
-    ("legs_daily", "daily_legs"),
-    ("daily_spreads", "daily_spreads"),
-    ("daily_means", "trailing_means"),
+# Staging tables, the build attribute each one stores, and the staging
+# tables it is planned from. Current observations come first: every later
+# table is planned only after the tables it reads were written, so it reads
+# their stored copies and the landed feed rows are resolved once per build.
+STAGING = (
+    ("observations", "observations", ()),
+    ("spot_raw", "spot_raw", ()),
+    ("bulletin_raw", "bulletin_prices", ()),
+    ("spot_daily", "spot_legs", ("observations",)),
+    ("retail_us_raw", "us_retail_raw", ("observations",)),
+    ("region_raw", "regional_raw", ("observations",)),
+    ("week_calendar", "week_axis", ("retail_us_raw", "region_raw", "bulletin_raw")),
+    ("day_axis", "day_axis", ("spot_daily",)),
+    ("fx_weekly", "exchange_rates_weekly", ("week_calendar",)),
+    ("legs_weekly", "pivot_weekly_legs", ("spot_daily", "week_calendar")),
+    ("legs_daily", "daily_legs", ("spot_daily", "day_axis")),
+    ("weekly_spreads", "weekly_spreads", ("legs_weekly",)),
+    ("daily_spreads", "daily_spreads", ("legs_daily",)),
+    ("daily_means", "trailing_means", ("daily_spreads",)),
 )
+STAGING_ATTRIBUTES = tuple((name, attribute) for name, attribute, _ in STAGING)
+
+
+def _levels() -> list[list[tuple[str, str]]]:
+    """Staging tables grouped so that each group needs only earlier groups."""
+    done: set[str] = set()
+    levels = []
+    pending = list(STAGING)
+    while pending:
+        ready = [(n, a) for n, a, deps in pending if set(deps) <= done]
+        levels.append(ready)
+        done |= {n for n, _ in ready}
+        pending = [t for t in pending if t[0] not in done]
+    return levels
 
 
 def _settings_row(b: FuelBuild) -> DataFrame:
@@ -74,20 +90,37 @@ def _settings_row(b: FuelBuild) -> DataFrame:
 
 def write_staging(b: FuelBuild, root: str) -> tuple[dict, FuelBuild]:
     """Write every staging table (replacing the previous ones) and the
-    quarantine, in dependency order. Returns the staging tables read back
-    from storage and a build whose tables read from them, so the checks and
-    documents run on the stored data with the lineage cut at each table."""
+    quarantine. Returns the staging tables read back from storage and a build
+    whose tables read from them, so the checks and documents run on the stored
+    data with the lineage cut at each table.
+
+    Tables of one dependency level are independent, so they are written as
+    concurrent Spark jobs; the parsed feed rows, read by both the current
+    observations and the raw spot rows, are persisted while that level runs.
+    """
     sb = FuelBuild(b.spark, b.inputs, b.settings)
     stored = {}
     meta_path = _join(root, "staging", "build_meta")
     _settings_row(b).write.mode("overwrite").parquet(meta_path)
     stored["build_meta"] = b.spark.read.parquet(meta_path)
-    for name, attribute in STAGING_ATTRIBUTES:
-        path = _join(root, "staging", name)
-        getattr(sb, attribute).write.mode("overwrite").parquet(path)
-        stored[name] = b.spark.read.parquet(path)
-        sb.__dict__[attribute] = stored[name]
-    sb.quarantine.write.mode("overwrite").parquet(_join(root, "quarantine"))
+    parsed = sb.clean_observations.persist(StorageLevel.MEMORY_AND_DISK)
+    sb.__dict__["clean_observations"] = parsed
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        path, df = item
+        df.write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        quarantine = pool.submit(write, (_join(root, "quarantine"), sb.quarantine))
+        for level in _levels():
+            planned = [(_join(root, "staging", name), getattr(sb, attribute)) for name, attribute in level]
+            list(pool.map(write, planned))
+            for name, attribute in level:
+                stored[name] = b.spark.read.parquet(_join(root, "staging", name))
+                sb.__dict__[attribute] = stored[name]
+            if parsed.is_cached:
+                parsed.unpersist()
+        quarantine.result()
     return stored, sb
 
 

@@ -15,6 +15,7 @@ from priceseries.functions.columns import monday_of
 from priceseries.operators import checks, publish
 from priceseries.plans import documents
 from priceseries.plans.fuel import LEG_COLUMNS, FuelBuild
+from priceseries.session import checkpoint_root
 
 # Staging checks in execution order: schema, emptiness and settings first,
 # then the axis, uniqueness, membership, ranges, rates, freshness, coverage
@@ -162,7 +163,11 @@ def staging_check_report(b: FuelBuild, tables: dict | None = None) -> DataFrame:
     Columns: seq, check, status, n_violations, first_keys, error."""
     spark = b.spark
     order = spark.createDataFrame(list(enumerate(STAGING_CHECK_ORDER, 1)), "seq int, check string")
-    summary = checks.summarise_violations(staging_violation_keys(b, tables), F.col("key"))
+    # The violations feed both the counts and the first keys; they are
+    # computed once and kept in the shared checkpoint folder.
+    checkpoint_root(spark)
+    violations = staging_violation_keys(b, tables).checkpoint(eager=True)
+    summary = checks.summarise_violations(violations, F.col("key"))
     report = F.broadcast(order).join(summary, "check", "left").select(
         "seq",
         "check",
