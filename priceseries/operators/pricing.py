@@ -66,33 +66,37 @@ def is_core_market(market: str = "market") -> Column:
 def convert_currency(prices: DataFrame, rates: DataFrame, target: str, value: str = "value") -> DataFrame:
     """Convert ``value`` (in column ``currency``) into ``target`` through EUR at
     the same week's rates: ``value / rate[currency] * rate[target]``, with
-    rate(EUR) = 1.
+    rate(EUR) = 1. See :func:`convert_to_targets`."""
+    return convert_to_targets(prices, rates, [target], value)
+
+
+def convert_to_targets(prices: DataFrame, rates: DataFrame, targets, value: str = "value") -> DataFrame:
+    """Every price row once per target currency, converted through EUR at the
+    same week's rates; adds column ``target``.
 
     ``rates`` holds (week_start, currency, per_eur). The same currency is the
-    identity; a missing rate or an unknown currency gives NULL. Rates are
-    bounded by weeks times currencies and are joined on (week_start,
-    currency), so the plan is two equi-joins the planner may broadcast.
+    identity; a missing rate or an unknown currency gives NULL. The targets
+    are a short literal list, so the prices are read once and fanned out;
+    rates are bounded by weeks times currencies and are joined on
+    (week_start, currency), two equi-joins the planner may broadcast.
     """
+    spark = prices.sparkSession
+    wanted = spark.createDataFrame([(t,) for t in targets], "target string")
     r = rates.select("week_start", "currency", "per_eur")
     src = r.select(
         F.col("week_start").alias("_src_week"), F.col("currency").alias("_src"), F.col("per_eur").alias("_src_rate")
     )
-    tgt = r.where(F.col("currency") == F.lit(target)).select(
-        F.col("week_start").alias("_tgt_week"), F.col("per_eur").alias("_tgt_rate")
-    )
-    joined = prices.join(
+    tgt = r.select(F.col("week_start").alias("_tgt_week"), F.col("currency").alias("_tgt"), F.col("per_eur").alias("_tgt_rate"))
+    fanned = prices.crossJoin(F.broadcast(wanted))
+    joined = fanned.join(
         src, (F.col("week_start") == F.col("_src_week")) & (F.col("currency") == F.col("_src")), "left"
-    ).join(tgt, F.col("week_start") == F.col("_tgt_week"), "left")
+    ).join(tgt, (F.col("week_start") == F.col("_tgt_week")) & (F.col("target") == F.col("_tgt")), "left")
     src_rate = F.when(F.col("currency") == "EUR", F.lit(1.0)).otherwise(F.col("_src_rate"))
-    tgt_rate = F.lit(1.0) if target == "EUR" else F.col("_tgt_rate")
-    converted = F.when(F.col("currency") == F.lit(target), F.col(value)).otherwise(
+    tgt_rate = F.when(F.col("target") == "EUR", F.lit(1.0)).otherwise(F.col("_tgt_rate"))
+    converted = F.when(F.col("currency") == F.col("target"), F.col(value)).otherwise(
         F.try_divide(F.col(value), src_rate) * tgt_rate
     )
-    return (
-        joined.withColumn(value, converted)
-        .drop("_src_week", "_src", "_src_rate", "_tgt_week", "_tgt_rate")
-        .withColumn("target", F.lit(target))
-    )
+    return joined.withColumn(value, converted).drop("_src_week", "_src", "_src_rate", "_tgt_week", "_tgt", "_tgt_rate")
 
 
 def harmonise_retail(eu_weekly: DataFrame, us_weekly: DataFrame) -> DataFrame:

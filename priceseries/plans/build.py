@@ -98,7 +98,7 @@ def write_staging(b: FuelBuild, root: str) -> tuple[dict, FuelBuild]:
     concurrent Spark jobs; the parsed feed rows, read by both the current
     observations and the raw spot rows, are persisted while that level runs.
     """
-    sb = FuelBuild(b.spark, b.inputs, b.settings)
+    sb = FuelBuild(b.spark, b.inputs, b.settings, cut_lineage=False)
     stored = {}
     meta_path = _join(root, "staging", "build_meta")
     _settings_row(b).write.mode("overwrite").parquet(meta_path)
@@ -126,7 +126,7 @@ def write_staging(b: FuelBuild, root: str) -> tuple[dict, FuelBuild]:
 
 def stored_build(spark: SparkSession, b: FuelBuild, stored: dict) -> FuelBuild:
     """A build whose staged tables read from ``stored`` (name to DataFrame)."""
-    sb = FuelBuild(spark, b.inputs, b.settings)
+    sb = FuelBuild(spark, b.inputs, b.settings, cut_lineage=False)
     for name, attribute in STAGING_ATTRIBUTES:
         if stored.get(name) is not None:
             sb.__dict__[attribute] = stored[name]

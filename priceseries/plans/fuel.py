@@ -34,6 +34,7 @@ from priceseries.functions.columns import exact_mean, monday_of, round_half_away
 from priceseries.operators import pricing
 from priceseries.operators import timeseries as ts
 from priceseries.sources import bulletin, catalog, feeds, gasoil, rates
+from priceseries.session import fresh_dir
 from priceseries.sources.tables import Inputs
 
 LEG_COLUMNS = (
@@ -46,14 +47,19 @@ LEG_COLUMNS = (
 class FuelBuild:
     """All staging tables and datasets of one build, lazily planned."""
 
-    def __init__(self, spark: SparkSession, inputs: Inputs, settings: BuildSettings = DEFAULT_SETTINGS):
+    def __init__(
+        self, spark: SparkSession, inputs: Inputs, settings: BuildSettings = DEFAULT_SETTINGS, cut_lineage: bool = True
+    ):
         self.spark = spark
         self.inputs = inputs
         self.settings = settings
+        self.cut_lineage = cut_lineage
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, settings: BuildSettings = DEFAULT_SETTINGS) -> "FuelBuild":
-        return cls(spark, Inputs.load(spark, data_dir), settings)
+    def load(
+        cls, spark: SparkSession, data_dir: str, settings: BuildSettings = DEFAULT_SETTINGS, cut_lineage: bool = True
+    ) -> "FuelBuild":
+        return cls(spark, Inputs.load(spark, data_dir), settings, cut_lineage)
 
     # ------------------------------------------------------------------ ingest
     @cached_property
@@ -62,8 +68,21 @@ class FuelBuild:
 
     @cached_property
     def observations(self) -> DataFrame:
-        """Current observations: one row per (series, obs_date)."""
-        return feeds.latest_landing(self.clean_observations)
+        """Current observations: one row per (series, obs_date).
+
+        Almost every dataset reads them, often along several branches of one
+        plan (spot legs, surveys, the week axis), and each branch would
+        otherwise scan and resolve the landed rows again. With ``cut_lineage``
+        they are resolved once and written as a table in a fresh folder below
+        the shared checkpoint folder; a build that writes them as a staging
+        table turns this off.
+        """
+        resolved = feeds.latest_landing(self.clean_observations)
+        if not self.cut_lineage:
+            return resolved
+        path = fresh_dir(self.spark, "observations")
+        resolved.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def spot_raw(self) -> DataFrame:

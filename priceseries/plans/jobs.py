@@ -155,12 +155,8 @@ def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail prices (unrounded) in EUR, USD and SEK at the same week's rates."""
     b = _build(spark, data_dir)
     prices = b.retail_prices_unrounded.select("cc", "fuel", "tax", "week_start", "currency", "value")
-    rates = b.asof_rates
-    out = None
-    for target in CONVERSION_TARGETS:
-        part = pricing.convert_currency(prices, rates, target).select("cc", "fuel", "tax", "week_start", "target", "value")
-        out = part if out is None else out.unionByName(part)
-    return out
+    converted = pricing.convert_to_targets(prices, b.asof_rates, CONVERSION_TARGETS)
+    return converted.select("cc", "fuel", "tax", "week_start", "target", "value")
 
 
 def harmonise_retail(spark: SparkSession, data_dir: str) -> DataFrame:
