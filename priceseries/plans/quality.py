@@ -312,10 +312,18 @@ def document_shape_check(lines: DataFrame) -> DataFrame:
         F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.values", "variant")).alias("values_t"),
         F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.rates", "variant")).alias("rates_t"),
     )
-    bad_rates = entries.where(
-        F.try_variant_get(F.col("entry"), "$.currency", "string").isNotNull()
-        & ~F.coalesce(F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.rates", "variant")).startswith("ARRAY"), F.lit(False))
-    ).select("file").distinct().withColumn("bad_rates", F.lit(True))
+    rate_files = header.where(F.col("document") == documents.EXCHANGE_RATES).select("file")
+    bad_rates = (
+        entries.join(rate_files, "file", "left_semi")
+        .where(
+            ~F.coalesce(
+                F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.rates", "variant")).startswith("ARRAY"), F.lit(False)
+            )
+        )
+        .select("file")
+        .distinct()
+        .withColumn("bad_rates", F.lit(True))
+    )
     counts = entries.groupBy("file").agg(F.count(F.lit(1)).alias("n_entries"))
     files = lines.select("file").distinct()
     j2 = files.join(header, "file", "left").join(first_entry, "file", "left").join(counts, "file", "left").join(bad_rates, "file", "left")
