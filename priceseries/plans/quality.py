@@ -334,7 +334,7 @@ def document_shape_check(lines: DataFrame) -> DataFrame:
         .when((F.col("document") == documents.DAILY_MARGINS) & (F.col("axis_name") == "weeks"), F.lit("daily document has weeks"))
         .when(~F.coalesce(F.col("meta_t").startswith("OBJECT"), F.lit(False)), F.lit("meta is not an object"))
         .when(F.coalesce(F.col("n_entries"), F.lit(0)) == 0, F.lit("no series"))
-        .when(~(is_array("values_t") | is_array("rates_t")), F.lit("first entry lacks its values"))
+        .when(F.col("values_t").isNull() & F.col("rates_t").isNull(), F.lit("first entry lacks its values"))
         .when(F.coalesce(F.col("bad_rates"), F.lit(False)), F.lit("rates are not arrays"))
         .when(F.coalesce(F.col("syn_t"), F.lit("")) != "BOOLEAN", F.lit("synthetic is not a boolean"))
     )

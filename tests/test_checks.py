@@ -116,3 +116,42 @@ def test_thin_leg_trips_coverage_check(spark, data_root, tmp_path):
     spark.read.parquet(f"{root}/legs-copy").write.mode("overwrite").parquet(legs_path)
     report = {r["check"]: (r["status"], r["first_keys"]) for r in build.reverify_build(spark, f"{data_root}/sf0.001", root).collect()}
     assert report["V13"][0] == "fail" and "2030-01-07" in report["V13"][1]
+
+
+def _document_faults(spark, tmp_path, docs: dict[str, list[str]]):
+    from priceseries.operators import publish
+    from priceseries.plans import quality
+
+    for name, lines in docs.items():
+        folder = tmp_path / name
+        folder.mkdir(parents=True)
+        (folder / "part-00000.txt").write_text("\n".join(lines) + "\n")
+    read = publish.read_document_lines(spark, f"{tmp_path}/*")
+    return {r["document"]: r["fault"] for r in quality.document_shape_check(read).collect()}
+
+
+def test_document_shape_faults(spark, tmp_path):
+    meta = '"meta":{"generated":"2026-08-19","synthetic":false}'
+    good_rates = [
+        '{"kind":"header","document":"exchange_rates",' + meta + ',"axis_name":"weeks","axis":["2026-08-10"]}',
+        '{"kind":"entry","ord":1,"entry":{"currency":"USD","rates":[1.1]}}',
+    ]
+    retail = [
+        '{"kind":"header","document":"retail_prices",' + meta + ',"axis_name":"weeks","axis":["2026-08-10"]}',
+        '{"kind":"entry","ord":1,"entry":{"cc":"SE","currency":"EUR","values":[1.7]}}',
+    ]
+    assert _document_faults(spark, tmp_path / "good", {"exchange_rates": good_rates, "retail_prices": retail}) == {}
+    bad_rates = [good_rates[0], '{"kind":"entry","ord":1,"entry":{"currency":"USD","rates":"1.1"}}']
+    daily_weeks = [
+        '{"kind":"header","document":"daily_margins",' + meta + ',"axis_name":"weeks","axis":["2026-08-10"]}',
+        '{"kind":"entry","ord":1,"entry":{"key":"ulsd_brent","values":[20.0]}}',
+    ]
+    no_flag = [retail[0].replace('"synthetic":false', '"synthetic":"no"'), retail[1]]
+    faults = _document_faults(
+        spark, tmp_path / "bad", {"exchange_rates": bad_rates, "daily_margins": daily_weeks, "retail_prices": no_flag}
+    )
+    assert faults == {
+        "exchange_rates": "rates are not arrays",
+        "daily_margins": "daily document has weeks",
+        "retail_prices": "synthetic is not a boolean",
+    }
