@@ -75,6 +75,33 @@ def read_feed_pages(
     )
 
 
+def read_landed_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages below a landing folder laid out by landing facts::
+
+        <root>/feed=<feed>/batch_id=<id>/landed_at=<microseconds since epoch>/page_no=<n>/<file>
+
+    shaped as landed feed rows. The landing facts are partition folders, so
+    a query that filters on feed or batch reads only those folders, and every
+    page is read by some task in parallel.
+    """
+    pages = (
+        spark.read.schema(ENVELOPE_SCHEMA)
+        .option("multiLine", True)
+        .option("basePath", root)
+        .option("recursiveFileLookup", False)
+        .json(f"{root.rstrip('/')}/feed=*/batch_id=*/landed_at=*/page_no=*")
+    )
+    data_type = ENVELOPE_SCHEMA["response"].dataType["data"].dataType
+    rows = pages.select(
+        F.col("feed").cast("string").alias("feed"),
+        F.col("batch_id").cast("bigint").alias("batch_id"),
+        F.col("page_no").cast("int").alias("page_no"),
+        F.timestamp_micros(F.col("landed_at").cast("bigint")).alias("landed_at"),
+        F.inline(F.coalesce(F.col("response.data"), F.array().cast(data_type))),
+    )
+    return rows.select("series", "period", "value", "units", "feed", "batch_id", "page_no", "landed_at")
+
+
 def page_sizes(spark: SparkSession, path_glob: str) -> DataFrame:
     """Rows per page file and the envelope's declared total: file, page_no,
     n, total. A file whose envelope has no data array has n NULL."""
