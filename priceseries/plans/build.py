@@ -67,6 +67,16 @@ STAGING = (
 )
 STAGING_ATTRIBUTES = tuple((name, attribute) for name, attribute, _ in STAGING)
 
+# Staging tables written in folders per value of a column: observations by
+# feed, so the spot path reads only the spot folder.
+STAGING_PARTITIONS = {"observations": ("feed",)}
+
+
+def read_staging(spark: SparkSession, path: str, columns=None) -> DataFrame:
+    """A stored staging table, with its columns in their written order."""
+    df = spark.read.parquet(path)
+    return df.select(*columns) if columns else df
+
 
 def _levels() -> list[list[tuple[str, str]]]:
     """Staging tables grouped so that each group needs only earlier groups."""
@@ -106,17 +116,17 @@ def write_staging(b: FuelBuild, root: str) -> tuple[dict, FuelBuild]:
     parsed = sb.clean_observations.persist(StorageLevel.MEMORY_AND_DISK)
     sb.__dict__["clean_observations"] = parsed
 
-    def write(item: tuple[str, DataFrame]) -> None:
-        path, df = item
-        df.write.mode("overwrite").parquet(path)
+    def write(item: tuple[str, DataFrame, tuple]) -> None:
+        path, df, partitions = item
+        df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
 
     with ThreadPoolExecutor(max_workers=8) as pool:
-        quarantine = pool.submit(write, (_join(root, "quarantine"), sb.quarantine))
+        quarantine = pool.submit(write, (_join(root, "quarantine"), sb.quarantine, ()))
         for level in _levels():
-            planned = [(_join(root, "staging", name), getattr(sb, attribute)) for name, attribute in level]
-            list(pool.map(write, planned))
+            planned = {name: getattr(sb, attribute) for name, attribute in level}
+            list(pool.map(write, [(_join(root, "staging", n), df, STAGING_PARTITIONS.get(n, ())) for n, df in planned.items()]))
             for name, attribute in level:
-                stored[name] = b.spark.read.parquet(_join(root, "staging", name))
+                stored[name] = read_staging(b.spark, _join(root, "staging", name), planned[name].columns)
                 sb.__dict__[attribute] = stored[name]
             if parsed.is_cached:
                 parsed.unpersist()

@@ -74,15 +74,16 @@ class FuelBuild:
         plan (spot legs, surveys, the week axis), and each branch would
         otherwise scan and resolve the landed rows again. With ``cut_lineage``
         they are resolved once and written as a table in a fresh folder below
-        the shared checkpoint folder; a build that writes them as a staging
+        the shared checkpoint folder, one folder per feed so the spot path
+        reads only spot observations; a build that writes them as a staging
         table turns this off.
         """
         resolved = feeds.latest_landing(self.clean_observations)
         if not self.cut_lineage:
             return resolved
         path = fresh_dir(self.spark, "observations")
-        resolved.write.parquet(path)
-        return self.spark.read.parquet(path)
+        resolved.write.partitionBy("feed").parquet(path)
+        return self.spark.read.parquet(path).select(*resolved.columns)
 
     @cached_property
     def spot_raw(self) -> DataFrame:
