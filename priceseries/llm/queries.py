@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceseries.llm import html_text, licenses, mixing, packing, quality, token_counts, toxicity
+from priceseries.llm import html_text, licenses, mixing, nearest, packing, quality, repeated_text, simhash, token_counts, toxicity
 from priceseries.llm.common import read_table, word_count
 from priceseries.session import fresh_dir
 
@@ -78,3 +78,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     texts = pages.select("page_id", "url", html_text.extract_main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component it is linked to."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    fingerprint = F.lpad(F.lower(F.hex("bits")), 16, "0")
+    return found.select("doc_id", fingerprint.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of earlier documents."""
+    cut = repeated_text.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

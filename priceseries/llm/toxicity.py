@@ -140,7 +140,7 @@ def _features(hits: np.ndarray) -> np.ndarray:
     return np.hstack([hits > 0, np.minimum(n_hits, 3), n_hits >= 1, np.ones((len(hits), 1))]).astype(float)
 
 
-def train_classifier(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, rounds: int = 30) -> np.ndarray:
+def train_classifier(features: np.ndarray, labels: np.ndarray, ridge: float = 0.05, rounds: int = 30) -> np.ndarray:
     """Weights of a logistic regression on soft labels, by Newton's method."""
     weights = np.zeros(features.shape[1])
     penalty = np.full(features.shape[1], ridge)
