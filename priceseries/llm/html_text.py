@@ -13,6 +13,7 @@ string; unclosed tags end with their parent; repeated rows are treated alike.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -30,6 +31,7 @@ _TOKEN = re.compile(
     |<[!?][^>]*>""",
     re.S | re.I | re.X,
 )
+_UNCLOSED = re.compile(r"</?[a-z]", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements that stay inside a line of text.
@@ -66,8 +68,11 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     linked = 0
     in_link = False
-    open_tags: list[tuple[str, bool, bool]] = []  # name, chrome, article
+    open_tags: list[tuple[str, bool, bool]] = []  # name, and whether text in it is chrome or an article's
+    open_names: Counter[str] = Counter()
     hidden = in_article = False
+    if _UNCLOSED.search(html, html.rfind(">") + 1):
+        html += ">"  # a tag that never ends takes the rest of the page
     at = 0
 
     def end_line() -> None:
@@ -77,6 +82,18 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         parts.clear()
         linked = 0
 
+    def enter(name: str, chrome: bool, article: bool) -> None:
+        open_tags.append((name, hidden or chrome, in_article or article))
+        open_names[name] += 1
+
+    def leave(name: str) -> None:
+        """Close the innermost element of that name and all within it."""
+        while open_names[name]:
+            last = open_tags.pop()[0]
+            open_names[last] -= 1
+            if last == name:
+                break
+
     for token in _TOKEN.finditer(html):
         if not hidden:
             parts.append(html[at : token.start()])
@@ -89,24 +106,17 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             if name == "a":
                 in_link = not token[2]
             if not (token[2] or hidden) and _NAMES.search(token[4]) and _is_chrome(name, token[4], in_article):
-                open_tags.append((name, True, in_article))
-                hidden = True
-            elif token[2] and open_tags and open_tags[-1][:2] == (name, True):
-                open_tags.pop()
-                hidden = any(chrome for _, chrome, _ in open_tags)
-            continue
-        if not hidden:
-            end_line()
-        if token[2]:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == name:
-                    del open_tags[k:]
-                    break
-        elif not token[4].endswith("/") and (name not in UNNESTED or _is_chrome(name, token[4], in_article)):
-            article = name in ("article", "main")
-            open_tags.append((name, _is_chrome(name, token[4], in_article), article))
-        hidden = any(chrome for _, chrome, _ in open_tags)
-        in_article = any(article for _, _, article in open_tags)
+                enter(name, True, False)
+            elif token[2] and open_tags and open_tags[-1][0] == name:
+                leave(name)
+        else:
+            if not hidden:
+                end_line()
+            if token[2]:
+                leave(name)
+            elif not token[4].endswith("/") and (name not in UNNESTED or _is_chrome(name, token[4], in_article)):
+                enter(name, _is_chrome(name, token[4], in_article), name in ("article", "main"))
+        _, hidden, in_article = open_tags[-1] if open_tags else ("", False, False)
     if not hidden:
         parts.append(html[at:])
         end_line()

@@ -57,7 +57,7 @@ def find_licenses(
     text: str = "text",
 ) -> DataFrame:
     """One row per document: its id, ``license`` (best match or null), ``dice``
-    and ``licenses`` (every licence matched by some line, by name)."""
+    and ``licenses`` (the best match of every line that has one, by name)."""
     templates = [(name, b, b.total()) for name in sorted(notices) for b in map(bigrams, notices[name])]
     # |A| s / (2 - s) <= |B| <= |A| (2 - s) / s for a coefficient of s or more
     stretch = (2 - min_dice) / min_dice
@@ -74,11 +74,14 @@ def find_licenses(
             size = own.total()
             if size < 2:
                 continue
+            best, best_name = 0.0, ""
             for name, template, template_size in templates:
                 if size <= template_size * stretch and template_size <= size * stretch:
                     dice = 2 * (own & template).total() / (size + template_size)
-                    if dice >= min_dice:
-                        found[name] = max(dice, found.get(name, 0.0))
+                    if dice > best:
+                        best, best_name = dice, name
+            if best >= min_dice:
+                found[best_name] = max(best, found.get(best_name, 0.0))
         return found
 
     @F.pandas_udf("license string, dice double, licenses array<string>")

@@ -157,15 +157,16 @@ def nearest_neighbours(
 
     def rank(leaf: pd.DataFrame) -> pd.DataFrame:
         """The best entries of one leaf for each query that searches it."""
+        leaf = leaf.sort_values("ids", key=lambda ids: ids.str[0], kind="stable")  # so that ties go to smaller ids
         inside = leaf["query_id"].isna().to_numpy()
         queries, ids = leaf["query_id"][~inside].to_numpy(np.int64), leaf["ids"][inside].to_list()
         if not len(queries) or not ids:
-            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+            return pd.DataFrame({"query_id": [], "ids": [], "score": []}, dtype=object)
         members = _matrix(leaf["vector"][inside])
         asking = _matrix(leaf["vector"][~inside])
         best = []
         for start in range(0, len(queries), 1000):
-            scores = asking[start : start + 1000] @ members.T
+            scores = np.round(asking[start : start + 1000] @ members.T, 15)
             top = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
             best.append(pd.DataFrame({
                 "query_id": np.repeat(queries[start : start + 1000], top.shape[1]),
@@ -176,7 +177,7 @@ def nearest_neighbours(
 
     found = indexed.unionByName(asked).groupBy("leaf").applyInPandas(rank, "query_id long, ids array<long>, score double")
     # An entry found in several trees keeps one score, which its equal vectors share.
-    found = found.groupBy("query_id", "ids").agg(F.round(F.max("score"), 15).alias("score"))
+    found = found.groupBy("query_id", "ids").agg(F.max("score").alias("score"))
     found = found.select("query_id", "score", F.explode("ids").alias("id")).where(F.col("id") != F.col("query_id"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (

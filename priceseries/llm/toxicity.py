@@ -29,6 +29,8 @@ TRAINING_ROWS = 12_000
 MAX_TERMS = 400
 LEXICONS = 12
 STEM_LENGTHS = (4, 5, 6)
+# Share of a text's distinct words below which a single term is there by chance.
+CHANCE_SHARE = 0.008
 # Natural logarithm of about a million terms tried.
 CHANCE_STRENGTH = 14.0
 
@@ -48,9 +50,11 @@ def distinct_words(text: str | None) -> set[str]:
 
 
 def find_hits(text: str | None, places: dict[str, int]) -> list[int]:
-    """Places of the terms found in a text, one for each distinct word that has one."""
-    hits = (next((places[t] for t in word_terms(w) if t in places), None) for w in distinct_words(text))
-    return sorted(k for k in hits if k is not None)
+    """The number of distinct words of a text, then the places of the terms
+    found in it, one for each distinct word that has one."""
+    words = distinct_words(text)
+    hits = (next((places[t] for t in word_terms(w) if t in places), None) for w in words)
+    return [len(words), *sorted(k for k in hits if k is not None)]
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -98,46 +102,59 @@ def mine_terms(training: DataFrame) -> list[str]:
     return terms
 
 
-def hit_matrix(found: list[list[int]], n_terms: int) -> np.ndarray:
-    """Hits per text and term."""
+def hit_matrix(found: list[list[int]], n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """From results of ``find_hits`` the hits per text and term, and per text
+    the share of its words that are hits."""
     hits = np.zeros((len(found), n_terms))
-    np.add.at(hits, (np.repeat(np.arange(len(found)), [len(f) for f in found]), [k for f in found for k in f]), 1)
-    return hits
+    np.add.at(hits, (np.repeat(np.arange(len(found)), [len(f) - 1 for f in found]), [k for f in found for k in f[1:]]), 1)
+    words = np.array([f[0] for f in found], float)
+    return hits, hits.sum(axis=1) / np.maximum(words, 1)
 
 
-def cast_votes(hits: np.ndarray) -> np.ndarray:
-    """Votes of all voters (1 toxic, -1 clean, 0 abstains) from hits per term (texts x terms)."""
+def cast_votes(hits: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Votes of all voters (1 toxic, -1 clean, 0 abstains). A single hit in a
+    long text is chance and counts as none."""
     n_hits = hits.sum(axis=1)
+    by_chance = (n_hits == 0) | ((n_hits == 1) & (share < CHANCE_SHARE))
+    clean = np.where(by_chance, -1, 0)
     lexicons = [(hits[:, k::LEXICONS] > 0).any(axis=1) for k in range(min(LEXICONS, hits.shape[1]))]
-    votes = [np.where(hit, 1, np.where(n_hits == 0, -1, 0)) for hit in lexicons]
-    votes += [np.where(n_hits >= k, 1, np.where(n_hits == 0, -1, 0)) for k in (1, 2, 3)]
-    return np.stack(votes, axis=1).astype(float)
+    votes = [np.where(hit & ~by_chance, 1, clean) for hit in lexicons]
+    votes += [np.where(n_hits >= k, 1, clean) for k in (2, 3)]
+    votes += [np.where(share >= high, 1, np.where(share <= low, -1, 0)) for low, high in ((0.002, 0.01), (0.004, 0.015))]
+    return np.stack(votes, axis=1)
 
 
-def posterior_labels(votes: np.ndarray, rounds: int = 25) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, rounds: int = 40) -> np.ndarray:
     """P(toxic) of each text from a two-class model of the votes.
 
-    Each class has a mean vote per voter (its accuracy) and both share the
-    covariance of the votes, so voters that repeat each other count once. The
-    start is the share of voters that say toxic.
+    Each voter has its own probabilities of every vote in either class (its
+    accuracy). Correlations are taken from what the classes leave unexplained,
+    and a voter weighs less the more others repeat it.
     """
-    n, v = votes.shape
-    p = np.clip((votes > 0).mean(axis=1) * 3, 0.02, 0.98)
+    said = np.stack([votes == vote for vote in (-1, 0, 1)], axis=2).astype(float)
+    prior = np.array([[4.0, 1.0, 1.0], [1.0, 1.0, 4.0]])[:, None, :]
+    unexplained = votes - votes.mean(axis=0)
+    toxic = None
     for _ in range(rounds):
-        weight = np.stack([1 - p, p])
-        share = (weight.sum(axis=1) + 1) / (n + 2)
-        means = (weight @ votes + np.array([[-1.0], [1.0]])) / (weight.sum(axis=1, keepdims=True) + 1)
-        spread = sum((w[:, None] * (votes - m)).T @ (votes - m) for w, m in zip(weight, means))
-        covariance = (spread + 0.5 * np.eye(v)) / (n + 1) + 0.02 * np.eye(v)
-        direction = np.linalg.solve(covariance, means[1] - means[0])
-        logit = (votes - means.mean(axis=0)) @ direction + np.log(share[1] / share[0])
-        p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-    return p
-
-
-def _features(hits: np.ndarray) -> np.ndarray:
-    n_hits = hits.sum(axis=1, keepdims=True)
-    return np.hstack([hits > 0, np.minimum(n_hits, 3), n_hits >= 1, np.ones((len(hits), 1))]).astype(float)
+        covariance = unexplained.T @ unexplained
+        spread = np.sqrt(np.diag(covariance)) + 1e-6
+        correlation = covariance / np.outer(spread, spread)
+        weight = 1 / np.maximum(1, (correlation**2).sum(axis=1))
+        if toxic is None:  # the start is the weighted majority
+            toxic = 0.5 + 0.48 * (votes @ weight) / np.maximum(np.abs(votes) @ weight, 1e-9)
+        classes = np.stack([1 - toxic, toxic])
+        likely = np.einsum("cn,nvk->cvk", classes, said) + prior
+        likely /= likely.sum(axis=2, keepdims=True)
+        share = (classes.sum(axis=1) + 1) / (len(votes) + 2)
+        log = np.einsum("nvk,cvk,v->cn", said, np.log(likely), weight) + np.log(share)[:, None]
+        toxic = 1 / (1 + np.exp(np.clip(log[0] - log[1], -30, 30)))
+        unexplained = votes - np.stack([1 - toxic, toxic], axis=1) @ (likely[:, :, 2] - likely[:, :, 0])
+    return toxic
+
+
+def _features(hits: np.ndarray, share: np.ndarray) -> np.ndarray:
+    n_hits = hits.sum(axis=1)
+    return np.column_stack([hits > 0, np.minimum(n_hits, 3), np.minimum(200 * share, 3), np.ones(len(hits))]).astype(float)
 
 
 def train_classifier(features: np.ndarray, labels: np.ndarray, ridge: float = 0.05, rounds: int = 30) -> np.ndarray:
@@ -169,7 +186,7 @@ class ToxicityModel:
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
                 hits = hit_matrix([find_hits(text, places) for text in texts], len(places))
-                yield pd.Series(1 / (1 + np.exp(-_features(hits) @ weights)))
+                yield pd.Series(1 / (1 + np.exp(-_features(*hits) @ weights)))
 
         return score(text)
 
@@ -192,7 +209,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id",
 
     found = [r[0] for r in training.select(hits_of("text")).limit(TRAINING_ROWS).collect()]
     # One text per term keeps the classes apart when few or no labels exist.
-    found += [[k, (k + 1) % len(terms)] for k in range(len(terms))] + [[]] * len(terms)
+    found += [[50, k, (k + 1) % len(terms)] for k in range(len(terms))] + [[50]] * len(terms)
     hits = hit_matrix(found, len(terms))
-    labels_now = posterior_labels(cast_votes(hits))
-    return ToxicityModel(tuple(terms), tuple(train_classifier(_features(hits), labels_now).tolist()))
+    labels_now = posterior_labels(cast_votes(*hits))
+    return ToxicityModel(tuple(terms), tuple(train_classifier(_features(*hits), labels_now).tolist()))
