@@ -26,7 +26,15 @@ def word_count(text: Column) -> Column:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared work folder and read back, so that later
     steps neither repeat it nor lose it with an executor."""
-    spark = df.sparkSession
-    path = fresh_dir(spark, purpose)
+    return stored_at(df, fresh_dir(df.sparkSession, purpose))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``fresh_dir`` named and the caller has written and used up."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -29,30 +29,27 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceseries.llm.common import stored
+from priceseries.llm.common import discard, stored, stored_at
 from priceseries.llm.suffix_order import suffix_order
+from priceseries.session import fresh_dir
 
 LENGTH = 50
 GRAM = 20
 # Bytes whose suffixes are sorted together, if no single anchor has more.
 _SORTED_BYTES = 500_000
 _NO_ID = -(1 << 63)
-_MIX = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
-_BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
+# Odd factors for the eight-byte words of a k-gram.
+_FACTORS = np.random.default_rng(1).integers(1, 1 << 63, 8, np.uint64) | np.uint64(1)
 
 
 def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of every ``gram`` bytes, put together from blocks of doubling width."""
+    """A hash of every ``gram`` bytes (8 to 64) from the eight-byte words in it."""
     n = len(data) - gram + 1
-    block, width, factor = _MIX[data], 1, _BASE
-    whole, covered = np.zeros(n, np.uint64), 0
-    while covered < gram:
-        if gram & width:
-            whole = whole * factor + block[covered : covered + n]
-            covered += width
-        block = block[:-width] * factor + block[width:]
-        factor = factor * factor
-        width *= 2
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
+    offsets = [*range(0, gram - 8, 8), gram - 8]
+    whole = np.zeros(n, np.uint64)
+    for offset, factor in zip(offsets, _FACTORS):
+        whole += words[offset : offset + n] * factor
     whole ^= whole >> np.uint64(29)
     whole *= np.uint64(0xBF58476D1CE4E5B9)
     return whole ^ (whole >> np.uint64(32))
@@ -65,15 +62,15 @@ def window_anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray
         return none.astype(np.uint64), none, none
     hashes = gram_hashes(data, gram)
     grams = length - gram + 1
-    places = np.arange(len(hashes))
-    smallest, width = hashes, 1
+    # The upper half of the hash, then the place: the leftmost of equal ones is
+    # the smallest, so the choice depends on the window alone.
+    smallest = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    width = 1
     while width < grams:
         step = min(width, grams - width)
-        left, right = smallest[:-step], smallest[step:]
-        # The leftmost of equal hashes, so that the choice depends on the window alone.
-        places = np.where(left <= right, places[:-step], places[step:])
-        smallest = np.minimum(left, right)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
         width += step
+    places = smallest.astype(np.uint32)
     first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
     last = np.concatenate([first[1:], [len(places)]]) - 1
     return hashes[places[first]], first, last
@@ -88,7 +85,7 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 def shared_anchors(texts: DataFrame, length: int, gram: int, buckets: int) -> DataFrame:
-    """Rows (id, ``hash``) for every anchor hash that several documents hold."""
+    """Rows (id, ``hashes``): the anchor hashes of a document that others hold too."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One question per hash and batch; hashes that two documents of the
@@ -134,9 +131,13 @@ def shared_anchors(texts: DataFrame, length: int, gram: int, buckets: int) -> Da
             for hashes, ids in zip(batch["hashes"], batch["ids"]):
                 yield pd.DataFrame({"id": np.frombuffer(ids, np.int64), "hash": np.frombuffer(hashes, np.uint32).astype(np.int64)})
 
-    asked = stored(texts.mapInPandas(ask, "bucket long, hashes binary, ids binary, known binary"), "anchors")
+    path = fresh_dir(texts.sparkSession, "anchors")
+    asked = stored_at(texts.mapInPandas(ask, "bucket long, hashes binary, ids binary, known binary"), path)
     answered = asked.where("bucket >= 0").groupBy("bucket").applyInPandas(answer, "id long, hash long")
-    return answered.unionByName(asked.where("bucket < 0").mapInPandas(unpack, "id long, hash long"))
+    answered = answered.unionByName(asked.where("bucket < 0").mapInPandas(unpack, "id long, hash long"))
+    shared = stored(answered.groupBy("id").agg(F.collect_set("hash").alias("hashes")), "shared")
+    discard(texts.sparkSession, path)
+    return shared
 
 
 def owned_windows(passages: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
@@ -180,10 +181,9 @@ def remove_repeats(
         raise ValueError("a window may hold at most 63 k-grams")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col(id).cast("long"), F.lit(_NO_ID)).alias("id")
-    texts = docs.select(key, F.col(text).alias("text"))
-    shared = stored(
-        shared_anchors(texts, length, gram, buckets).groupBy("id").agg(F.collect_set(F.col("hash")).alias("hashes")), "shared"
-    )
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc")
+    texts = docs.select(key, F.col(text).alias("text"), others)
+    shared = shared_anchors(texts.select("id", "text"), length, gram, buckets)
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The text around shared anchors, once per batch with its smallest document."""
@@ -202,14 +202,12 @@ def remove_repeats(
                 [(anchor, passage, id) for passage, (anchor, id) in smallest.items()], columns=["anchor", "passage", "id"]
             )
 
-    gathered = (
-        texts.join(shared, "id").mapInPandas(passages, "anchor long, passage binary, id long")
-        .groupBy("anchor", "passage").agg(F.min("id").alias("id"))
-    )
+    # Both joins with the texts have the same columns, so the texts are shuffled once.
+    gathered = texts.join(shared, "id").mapInPandas(passages, "anchor long, passage binary, id long")
 
     def own(bucket: pd.DataFrame) -> pd.DataFrame:
         """Sort the passages of whole anchors together; a lone passage owns its windows."""
-        bucket = bucket.sort_values("anchor", ignore_index=True)
+        bucket = bucket.sort_values(["anchor", "id"]).drop_duplicates(["anchor", "passage"], ignore_index=True)
         anchor, ids = bucket["anchor"].to_numpy(), bucket["id"].to_numpy()
         texts = bucket["passage"].to_list()
         masks = np.array([(1 << (len(t) - length + 1)) - 1 for t in texts], np.int64)
@@ -236,9 +234,8 @@ def remove_repeats(
         for batch in batches:
             yield pd.DataFrame([_cut(*row, length, gram) for row in zip(*batch)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc")
     return (
-        docs.select(key, F.col(text).alias("text"), others).join(verdicts, "id", "left")
+        texts.join(verdicts, "id", "left")
         .select("doc", cut("text", "hashes", "passages", "masks").alias("cut")).select("doc", "cut.*")
     )
 
