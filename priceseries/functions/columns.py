@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from priceseries.config import EXCEL_DAY_ZERO
 
 # A period is usable only when written exactly as YYYY-MM-DD.
-_ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A decimal number: optional sign, digits, optional point followed by digits.
-_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A positive decimal number (no sign allowed besides an optional plus).
-_POSITIVE_DECIMAL_PATTERN = r"^[+]?[0-9]+(\.[0-9]+)?$"
+_POSITIVE_DECIMAL_PATTERN = r"^[+]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -83,10 +83,19 @@ def round_half_away(c, dp: int) -> Column:
     return F.round(_col(c), dp)
 
 
+def summable(c) -> Column:
+    """The value as a decimal whose sums are exact, NULL from 1e15 on."""
+    c = _col(c)
+    return F.when(F.abs(c) < 1e15, c.try_cast("decimal(38,18)"))
+
+
 def exact_mean(c) -> Column:
     """Arithmetic mean summed in decimal, so the result does not depend on the
-    order in which partitions and rows are added."""
-    return F.avg(_col(c).cast("decimal(38,18)")).cast("double")
+    order in which partitions and rows are added. A group that holds a value
+    too large for that is summed in double."""
+    c = _col(c)
+    exact = summable(c)
+    return F.when(F.count(exact) == F.count(c), F.avg(exact).cast("double")).otherwise(F.avg(c))
 
 
 def excel_serial_to_date(c, day_zero: _dt.date = EXCEL_DAY_ZERO) -> Column:

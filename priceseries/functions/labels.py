@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Full-match pattern of a member price column: country code, tax treatment
 # named in the label, and product (euro95 is gasoline).
-PRICE_LABEL_PATTERN = r"^([A-Z]{2})_price_(with|wo)_tax_(euro95|diesel)$"
+PRICE_LABEL_PATTERN = r"^([A-Z]{2})_price_(with|wo)_tax_(euro95|diesel)\z"
 
 # Bulletin product names to the fuel names used everywhere else.
 PRODUCT_FUELS = {"euro95": "gasoline", "diesel": "diesel"}

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceseries.functions.columns import exact_mean, monday_of
+from priceseries.functions.columns import exact_mean, monday_of, summable
 
 NO_SURVEY_WEEK = _dt.date(1900, 1, 1)
 
@@ -166,9 +166,11 @@ def trailing_mean(
     """
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(date_col))).rangeBetween(-(days - 1), 0)
-    total = F.sum(F.col(value).cast("decimal(38,18)")).over(w)
+    exact = summable(value)
     n = F.count(F.col(value)).over(w)
-    mean = (total / n).cast("double")
+    mean = F.when(F.count(exact).over(w) == n, (F.sum(exact).over(w) / n).cast("double")).otherwise(
+        F.avg(F.col(value)).over(w)
+    )
     return df.select(
         "*",
         F.when(n >= F.lit(min_obs), mean).alias(out),
@@ -189,15 +191,15 @@ def range_aggregate(anchors: DataFrame, points: DataFrame, keys, date_col: str,
     covered = points.where(F.col(value).isNotNull()).select(
         *keys,
         F.explode(F.sequence(F.col(date_col), F.date_add(F.col(date_col), days - 1))).alias(date_col),
-        F.col(value).cast("decimal(38,18)").alias("_v"),
+        F.col(value).alias("_v"),
     )
-    sums = covered.groupBy(*keys, date_col).agg(F.sum("_v").alias("_s"), F.count("_v").alias("_n"))
+    sums = covered.groupBy(*keys, date_col).agg(exact_mean("_v").alias("_m"), F.count("_v").alias("_n"))
     joined = anchors.select(*keys, date_col).join(sums, keys + [date_col], "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return joined.select(
         *keys,
         date_col,
-        F.when(n > 0, (F.col("_s") / F.col("_n")).cast("double")).alias("mean_value"),
+        F.col("_m").alias("mean_value"),
         n.alias("n_obs"),
     )
 

@@ -12,17 +12,20 @@ Folder layout below a build root::
     quarantine/                landed rows with malformed periods
     candidate/<document>/      documents written aside before their checks
     published/<document>/      the published documents
+    replaced/<document>-<id>/  documents that later ones took the place of
     report/                    the ordered check report of the build
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from priceseries.config import DEFAULT_SETTINGS, BuildSettings
 from priceseries.operators import publish
@@ -59,6 +62,7 @@ STAGING = (
     ("week_calendar", "week_axis", ("retail_us_raw", "region_raw", "bulletin_raw")),
     ("day_axis", "day_axis", ("spot_daily",)),
     ("fx_weekly", "exchange_rates_weekly", ("week_calendar",)),
+    ("legs_weekly_observed", "weekly_legs", ("spot_daily",)),
     ("legs_weekly", "pivot_weekly_legs", ("spot_daily", "week_calendar")),
     ("legs_daily", "daily_legs", ("spot_daily", "day_axis")),
     ("weekly_spreads", "weekly_spreads", ("legs_weekly",)),
@@ -72,10 +76,10 @@ STAGING_ATTRIBUTES = tuple((name, attribute) for name, attribute, _ in STAGING)
 STAGING_PARTITIONS = {"observations": ("feed",)}
 
 
-def read_staging(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """A stored staging table, with its columns in their written order."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def read_staging(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored staging table, with its columns in their written order. The
+    schema is declared because a partitioned table without rows has no file."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _levels() -> list[list[tuple[str, str]]]:
@@ -126,7 +130,7 @@ def write_staging(b: FuelBuild, root: str) -> tuple[dict, FuelBuild]:
             planned = {name: getattr(sb, attribute) for name, attribute in level}
             list(pool.map(write, [(_join(root, "staging", n), df, STAGING_PARTITIONS.get(n, ())) for n, df in planned.items()]))
             for name, attribute in level:
-                stored[name] = read_staging(b.spark, _join(root, "staging", name), planned[name].columns)
+                stored[name] = read_staging(b.spark, _join(root, "staging", name), planned[name].schema)
                 sb.__dict__[attribute] = stored[name]
             if parsed.is_cached:
                 parsed.unpersist()
@@ -199,7 +203,8 @@ def run_build(spark: SparkSession, data_dir: str, root: str, settings: BuildSett
         publish.write_document(doc, _join(candidate_root, doc.name))
     doc_violations = document_checks(spark, sb, candidate_root).groupBy("check").agg(F.count(F.lit(1)).alias("n"))
     doc_violations = doc_violations.collect()
-    doc_rows = [("check", r["check"], "fail", r["n"], 50) for r in sorted(doc_violations, key=lambda r: r["check"])]
+    order = quality.DOCUMENT_CHECK_ORDER
+    doc_rows = [("check", r["check"], "fail", r["n"], 50 + order.index(r["check"])) for r in doc_violations]
     if doc_rows:
         statuses = [("document", n, "not built", 0, 100 + i) for i, n in enumerate(documents.DOCUMENT_NAMES)]
     else:
@@ -228,6 +233,22 @@ def _lines_of(spark: SparkSession, root: str, names) -> DataFrame:
     return out
 
 
+def _put_in_place(spark: SparkSession, finished: str, published: str) -> None:
+    """Move a finished document to its published place as it is. The document
+    that was there stays below ``replaced/`` beside it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = path(published)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if files.exists(target):
+        old = path(_join(target.getParent().getParent().toString(), "replaced", f"{target.getName()}-{uuid.uuid4().hex[:12]}"))
+        files.mkdirs(old.getParent())
+        if not files.rename(target, old):
+            raise BuildFailed(f"cannot replace {published}")
+    if not files.rename(path(finished), target):
+        raise BuildFailed(f"cannot publish {published}")
+
+
 def publish_documents(spark: SparkSession, candidate_root: str, published_root: str, settings: BuildSettings) -> DataFrame:
     """Publish the checked candidates: a synthetic build publishes nothing; a
     document unchanged apart from its stamp keeps the published file."""
@@ -244,7 +265,7 @@ def publish_documents(spark: SparkSession, candidate_root: str, published_root:
             status = "unchanged"
         else:
             status = "published"
-            spark.read.text(_join(candidate_root, name)).write.mode("overwrite").text(_join(published_root, name))
+            _put_in_place(spark, _join(candidate_root, name), _join(published_root, name))
         rows.append((name, status))
     return spark.createDataFrame(rows, "document string, status string")
 

@@ -83,7 +83,7 @@ class FuelBuild:
             return resolved
         path = fresh_dir(self.spark, "observations")
         resolved.write.partitionBy("feed").parquet(path)
-        return self.spark.read.parquet(path).select(*resolved.columns)
+        return self.spark.read.schema(resolved.schema).parquet(path).select(*resolved.columns)
 
     @cached_property
     def spot_raw(self) -> DataFrame:

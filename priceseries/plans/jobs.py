@@ -445,27 +445,34 @@ def write_published_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publishable_settings(spark: SparkSession, data_dir: str) -> BuildSettings:
-    """Settings of the latest run that may publish (valid and not synthetic)."""
+def _publishable_run(spark: SparkSession, data_dir: str) -> tuple[int, BuildSettings]:
+    """Id and settings of the latest run that may publish (valid and not synthetic)."""
     guard = publish.guard_synthetic_publish(read_table(spark, data_dir, "build_runs")).where("publishable")
     runs = read_table(spark, data_dir, "build_runs").join(guard.select("run_id"), "run_id")
-    row = runs.orderBy(F.col("built_on").desc(), F.col("run_id").desc()).select("built_on", "min_week_obs").first()
+    row = runs.orderBy(F.col("built_on").desc(), F.col("run_id").desc()).first()
     if row is None:
-        return DEFAULT_SETTINGS
-    return DEFAULT_SETTINGS.with_(built_on=row["built_on"], min_week_obs=row["min_week_obs"], strict=True)
+        raise build.BuildFailed("no run may publish: each is synthetic or lacks min_week_obs")
+    return row["run_id"], DEFAULT_SETTINGS.with_(built_on=row["built_on"], min_week_obs=row["min_week_obs"], strict=True)
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole build with the settings of the latest publishable run, into a
-    fresh folder below the checkpoint root; returns the build summary."""
-    settings = _publishable_settings(spark, data_dir)
-    return build.run_build(spark, data_dir, fresh_dir(spark, "build"), settings)
+    fresh folder below the checkpoint root. One row per dataset: run_id,
+    dataset, status ('published', 'unchanged', or 'stopped' when a check
+    failed) and failed_check (the first one, else NULL)."""
+    run_id, settings = _publishable_run(spark, data_dir)
+    summary = build.run_build(spark, data_dir, fresh_dir(spark, "build"), settings)
+    failed = summary.where("kind = 'check' AND status = 'fail'").agg(F.min_by("name", "seq").alias("failed_check"))
+    status = F.when(F.col("failed_check").isNotNull(), F.lit("stopped")).otherwise(F.col("status"))
+    return summary.where("kind = 'document'").crossJoin(failed).select(
+        F.lit(run_id).cast("bigint").alias("run_id"), F.col("name").alias("dataset"), status.alias("status"), "failed_check"
+    )
 
 
 def reverify_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a build's staging tables, then rerun every staging check on the
     stored build with its own stored settings."""
-    settings = _publishable_settings(spark, data_dir)
+    _, settings = _publishable_run(spark, data_dir)
     root = fresh_dir(spark, "build")
     build.write_staging(FuelBuild.load(spark, data_dir, settings), root)
     return build.reverify_build(spark, data_dir, root)

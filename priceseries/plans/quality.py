@@ -25,6 +25,9 @@ STAGING_CHECK_ORDER = (
     "V7", "V7b", "V13", "V14", "V15", "V16",
 )
 
+# Checks on the written documents, in the order they decide a build's error.
+DOCUMENT_CHECK_ORDER = ("V8", "V8b", "V9", "V10", "V11", "V11b", "V12", "V17", "V18a", "V18")
+
 # Staging tables every build must produce, and the settings columns.
 REQUIRED_TABLES = (
     "build_meta", "spot_raw", "spot_daily", "retail_us_raw", "region_raw", "bulletin_raw", "week_calendar",
@@ -130,7 +133,10 @@ def schema_check(spark: SparkSession, tables: dict) -> DataFrame:
 
 
 def staging_violation_keys(b: FuelBuild, tables: dict | None = None) -> DataFrame:
-    """All staging violations as (check, key) text rows, in one plan."""
+    """All staging violations as (check, key) text rows, in one plan.
+
+    V2a looks at the stored spot legs: landings repeat by design and are
+    resolved before, so only a repeat that survived stops a build."""
     tables = tables or staging_tables(b)
     meta = tables["build_meta"]
     parts = [
@@ -141,7 +147,7 @@ def staging_violation_keys(b: FuelBuild, tables: dict | None = None) -> DataFram
         .where(F.col("n") != 1)
         .select(F.lit("V1d").alias("check"), F.concat(F.lit("settings rows: "), F.col("n").cast("string")).alias("key")),
         week_axis_check(b).where(F.col("check") != "V1b").select("check", F.coalesce(_d("week_start"), F.col("detail")).alias("key")),
-        spot_unique_check(b).select("check", F.concat_ws("@", "series", _d("obs_date")).alias("key")),
+        checks.check_spot_unique(tables["spot_daily"]).select("check", F.concat_ws("@", "series", _d("obs_date")).alias("key")),
         survey_unique_check(b).select("check", F.col("key_text").alias("key")),
         members_present_check(b).select("check", F.coalesce(F.col("cc"), F.lit("no rows")).alias("key")),
         value_ranges_check(b).select("check", F.concat_ws("@", "key_text", _d("week_start")).alias("key")),
@@ -189,11 +195,11 @@ def aligned_arrays_check(b: FuelBuild) -> DataFrame:
 
     def bad(packed, check, key, axis_n, exempt=()):
         n = F.size("values").cast("int")
-        allowed = ((F.col("n") == 0) & F.col("_k").isin(*exempt)) if exempt else F.lit(False)
+        allowed = F.coalesce((F.col("n") == 0) & F.col("_k").isin(*exempt), F.lit(False)) if exempt else F.lit(False)
         return (
             packed.select(F.col(key[-1]).alias("_k"), F.concat_ws("|", *key).alias("key_text"), n.alias("n"))
             .crossJoin(axis_n)
-            .where((F.col("n") != F.col("axis_n")) & ~allowed)
+            .where(~F.col("n").eqNullSafe(F.col("axis_n")) & ~allowed)
             .select(F.lit(check).alias("check"), "key_text", "n", "axis_n")
         )
 
@@ -240,7 +246,7 @@ def days_ascending_check(daily_header: DataFrame) -> DataFrame:
     steps = daily_header.where(F.size("axis") > 1).select(
         F.posexplode(F.arrays_zip(F.slice("axis", 1, F.size("axis") - 1).alias("prev"), F.slice("axis", 2, F.size("axis")).alias("cur"))).alias("p", "z")
     )
-    bad = steps.where(~(F.to_date("z.cur") > F.to_date("z.prev"))).select(
+    bad = steps.where(~F.coalesce(F.to_date("z.cur") > F.to_date("z.prev"), F.lit(False))).select(
         F.lit("V18").alias("check"), (F.col("p") + 1).cast("int").alias("position")
     )
     return empty.unionByName(bad)

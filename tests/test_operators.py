@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from priceseries.functions.columns import excel_serial_to_date, iso_date, parse_decimal, round_half_away
+from priceseries.functions.columns import exact_mean, excel_serial_to_date, iso_date, parse_decimal, round_half_away
 from priceseries.functions.labels import label_country, label_fuel, label_matches, label_tax
 from priceseries.operators import pricing, publish, views
 from priceseries.operators import timeseries as ts
@@ -284,3 +284,15 @@ def test_omitted_members(spark):
     got = sorted(tuple(r) for r in views.omitted_members(observed, labels).select("fuel", "tax", "cc", "label").collect())
     assert got == [("diesel", "wo", "US", "United States"), ("gasoline", "with", "US", "United States"),
                    ("gasoline", "wo", "US", "United States")]
+
+
+def test_texts_that_end_in_a_line_break_do_not_match(spark):
+    df = spark.createDataFrame([("2024-01-05", "SE_price_with_tax_diesel"), ("2024-01-05\n", "SE_price_with_tax_diesel\n")], "d string, l string")
+    rows = df.select(iso_date("d").isNotNull(), label_matches("l")).collect()
+    assert [tuple(r) for r in rows] == [(True, True), (False, False)]
+
+
+def test_means_of_very_large_values(spark):
+    df = spark.createDataFrame([(1, 1e21), (1, 3e21), (2, 0.1), (2, 0.2)], "k int, v double")
+    means = {r["k"]: r["m"] for r in df.groupBy("k").agg(exact_mean("v").alias("m")).collect()}
+    assert means == {1: 2e21, 2: 0.15}

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from priceseries.config import DEFAULT_SETTINGS
-from priceseries.plans import build, jobs
+from priceseries.plans import build, jobs, quality
 from priceseries.plans.fuel import FuelBuild
 from priceseries.sources import feeds
-from priceseries.sources.tables import read_table
+from priceseries.sources.tables import TABLE_NAMES, read_table
 from priceseries.streaming import observations as so
 
 from compare import frame_difference
@@ -52,18 +53,56 @@ def test_stream_resumes_after_restart(spark, data_root, tmp_path):
     assert frame_difference(_sorted(got), _sorted(feeds.ingest_feed_observations(rows))) is None
 
 
-def test_full_build_publishes_then_keeps_unchanged(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/sf0.001"
-    root = str(tmp_path / "build")
-    summary = {(r["kind"], r["name"]): r["status"] for r in build.run_build(spark, data_dir, root).collect()}
-    documents = {name: status for (kind, name), status in summary.items() if kind == "document"}
-    assert len(documents) == 5
-    failed = [name for (kind, name), status in summary.items() if kind == "check" and status == "fail"]
-    if not failed:
-        assert set(documents.values()) == {"published"}
-        again = {r["document"]: r["status"] for r in build.publish_documents(
-            spark, f"{root}/candidate", f"{root}/published", DEFAULT_SETTINGS).collect()}
-        assert set(again.values()) == {"unchanged"}
+@pytest.fixture(scope="module")
+def clean_dir(spark, data_root, tmp_path_factory):
+    """The smallest tables without what rightly stops a build: surveys twice a
+    week, members missing from the last bulletin, declared series without rows."""
+    source, target = f"{data_root}/sf0.001", str(tmp_path_factory.mktemp("clean"))
+    tables = {name: read_table(spark, source, name) for name in TABLE_NAMES}
+    monday = F.dayofweek(F.col("period").try_cast("date")) == 2
+    rows = tables["feed_rows"].where((F.col("feed") == "spot") | monday).dropDuplicates(["series", "period"])
+    absent = [r["cc"] for r in jobs.check_members_present(spark, source).collect()]
+    tables |= {
+        "feed_rows": rows,
+        "series_catalog": tables["series_catalog"].join(rows.select("series"), "series", "left_semi"),
+        "members": tables["members"].where(~F.col("cc").isin(absent)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{target}/{name}.parquet")
+    return target
+
+
+def _statuses(summary):
+    rows = summary.collect()
+    failed = {r["name"]: r["n_violations"] for r in rows if r["kind"] == "check" and r["status"] == "fail"}
+    return failed, [r["status"] for r in rows if r["kind"] == "document"]
+
+
+def _files(folder):
+    return {str(f.relative_to(folder)): f.read_bytes() for f in folder.rglob("part-*")}
+
+
+def test_full_build_publishes_then_keeps_unchanged(spark, clean_dir, tmp_path):
+    root = tmp_path / "build"
+    assert _statuses(build.run_build(spark, clean_dir, str(root))) == ({}, ["published"] * 5)
+    published = _files(root / "published")
+    assert _statuses(build.run_build(spark, clean_dir, str(root))) == ({}, ["unchanged"] * 5)
+    assert _files(root / "published") == published
+    assert spark.read.parquet(f"{root}/staging/legs_weekly_observed").where("n_obs > 0").count() > 0
+
+
+def test_repeated_stored_spot_row_fails_its_check(spark, clean_dir):
+    b = FuelBuild.load(spark, clean_dir)
+    tables = quality.staging_tables(b)
+    tables["spot_daily"] = tables["spot_daily"].unionByName(tables["spot_daily"].limit(1))
+    keys = quality.staging_violation_keys(b, tables).where("check = 'V2a'").collect()
+    assert len(keys) == 1
+
+
+def test_full_build_reports_the_check_that_stopped_it(spark, data_root):
+    rows = jobs.full_build(spark, f"{data_root}/sf0.001").collect()
+    assert {(r["status"], r["failed_check"]) for r in rows} == {("stopped", "V2c")}
+    assert len({r["dataset"] for r in rows}) == 5
 
 
 def test_reverify_uses_stored_settings(spark, data_root, tmp_path):
@@ -77,5 +116,5 @@ def test_reverify_uses_stored_settings(spark, data_root, tmp_path):
 
 
 def test_registered_build_jobs_run(spark, data_root):
-    for job in (jobs.full_build, jobs.reverify_build, jobs.publish_changed_datasets, jobs.write_published_documents):
+    for job in (jobs.reverify_build, jobs.publish_changed_datasets, jobs.write_published_documents):
         assert job(spark, f"{data_root}/sf0.001").count() > 0
