@@ -464,8 +464,9 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = build.run_build(spark, data_dir, fresh_dir(spark, "build"), settings)
     failed = summary.where("kind = 'check' AND status = 'fail'").agg(F.min_by("name", "seq").alias("failed_check"))
     status = F.when(F.col("failed_check").isNotNull(), F.lit("stopped")).otherwise(F.col("status"))
+    dataset = F.when(F.col("name") == documents.EXCHANGE_RATES, "exchange_rates_weekly").otherwise(F.col("name"))
     return summary.where("kind = 'document'").crossJoin(failed).select(
-        F.lit(run_id).cast("bigint").alias("run_id"), F.col("name").alias("dataset"), status.alias("status"), "failed_check"
+        F.lit(run_id).cast("bigint").alias("run_id"), dataset.alias("dataset"), status.alias("status"), "failed_check"
     )
 
 
