@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,8 +26,10 @@ MAX_LENGTH = 4096
 END_ID = 2
 
 # Words are encoded once and looked up again; both bounds keep a worker's cache small.
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 _CACHED_LENGTH = 40
+# Marks that may follow a word.
+_MARKS = ".,;:!?)"
 # Characters of text split into words at a time.
 _CHUNK_CHARS = 2_000_000
 
@@ -39,27 +42,37 @@ def word_encoder(path: str) -> Callable[[list[str]], Iterator[bytes]]:
     ids are the ids of its words in turn.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    import numpy as np
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     known: dict[str, bytes] = {}
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        for e in tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield pack(f"<{len(e.ids)}I", *e.ids)
+
+    def learn(words: set[str]) -> None:
+        """Add words to the known ones. Marks that follow a letter are tokens of
+        their own, so the word before them is encoded once whatever follows it."""
+        stems = {w: stem for w in words if (stem := w.rstrip(_MARKS)) != w and stem[-1:].isascii() and stem[-1:].isalpha()}
+        plain = words.difference(stems).union(stems.values(), (w[len(stem) :] for w, stem in stems.items()))
+        new = list(plain.difference(known))
+        known.update(zip(new, encode_words(new)))
+        known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items())
 
     def encode(texts: list[str]) -> Iterator[bytes]:
         # str.split also splits at four control characters that are no white space to the tokenizer.
         split = [find_words(t) if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
         if len(known) > _CACHED_WORDS:
             known.clear()
-        new = list(set().union(*split).difference(known))
-        extra = dict(zip(new, encode_words(new)))
-        known.update((w, ids) for w, ids in extra.items() if len(w) <= _CACHED_LENGTH)
-        look_up = {**known, **extra} if any(len(w) > _CACHED_LENGTH for w in new) else known
+        new = set().union(*split).difference(known)
+        learn(new)
         for words in split:
-            yield b"".join(map(look_up.__getitem__, words))
+            yield b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > _CACHED_LENGTH:
+                known.pop(word, None)
+                known.pop(word.rstrip(_MARKS), None)
 
     return encode
 
@@ -92,7 +105,7 @@ def pack_documents(
     ``sequence_id`` and ``offset``."""
     end = end_id.to_bytes(4, "little")
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = word_encoder(tokenizer)
         for batch in batches:
             for first, texts in _chunks(batch["text"]):
@@ -107,7 +120,7 @@ def pack_documents(
 
     id_type = docs.schema[id].dataType.simpleString()
     pieces = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInPandas(
-        pack, f"id {id_type}, start long, length long, ids binary, doc_tokens long"
+        cut, f"id {id_type}, start long, length long, ids binary, doc_tokens long"
     )
     return pieces.select(
         F.col("id").alias(id),

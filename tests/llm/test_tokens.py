@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from priceseries.llm import packing, token_counts
 
@@ -26,6 +27,16 @@ def test_pieces_put_together_are_the_ids_of_the_text(make_docs, odd_texts, token
         assert set(own["doc_tokens"]) == {len(ids)}
 
 
+def test_words_have_the_ids_of_their_text_whatever_marks_follow(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    long = "x" * 60
+    texts = [f"{long} {long}, {long}. it's it's. It'S; 's 't, a.b. a..b.. 7. 7,7, é. ß! <|endoftext|>. ...", "a. a, a) (a) *a*. ..", "."]
+    whole = Tokenizer.from_file(path)
+    for _ in range(2):  # the second time from the cache
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.word_encoder(path)(texts)]
+        assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_an_empty_table_gives_no_pieces(make_docs, tokenizer_dir):
     assert packing.pack_documents(make_docs([]), os.path.join(tokenizer_dir, "word_bpe_49k.json")).count() == 0
 
