@@ -114,10 +114,11 @@ def write_document(doc: Document, path: str) -> None:
 
 def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of written documents with no schema, so a malformed document
-    can still be diagnosed: (file, json) with ``json`` a parsed variant (NULL
-    when a line is not JSON)."""
+    can still be diagnosed: (folder, json, text) with ``json`` a parsed variant
+    (NULL when a line is not JSON). A document may have several files, so its
+    lines are told apart by their folder."""
     raw = spark.read.text(path)
-    return raw.select(F.col("_metadata.file_path").alias("file"), F.try_parse_json("value").alias("json"), F.col("value").alias("text"))
+    return raw.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"), F.try_parse_json("value").alias("json"), F.col("value").alias("text"))
 
 
 HEADER_SCHEMA = "kind string, document string, meta struct<generated:string, synthetic:boolean, sources:array<string>, note:string>, axis_name string, axis array<string>"

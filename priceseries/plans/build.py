@@ -147,23 +147,28 @@ def stored_build(spark: SparkSession, b: FuelBuild, stored: dict) -> FuelBuild:
     return sb
 
 
-def document_checks(spark: SparkSession, b: FuelBuild, candidate_root: str) -> DataFrame:
-    """All document checks as (check, key) rows."""
-    lines = publish.read_document_lines(spark, _join(candidate_root, "*"))
+def document_checks(spark: SparkSession, strict: bool, root: str) -> DataFrame:
+    """All checks of the documents stored below ``root`` as (check, key) rows.
+    ``strict`` is the setting of the build they belong to."""
+    lines = publish.read_document_lines(spark, _join(root, "*"))
     headers = publish.parse_header(lines)
+    names = spark.createDataFrame([(n,) for n in documents.DOCUMENT_NAMES], "key string")
+    stored = lines.select(F.regexp_extract("folder", r"[^/]+$", 0).alias("key")).distinct()
+    synthetic, expected = F.col("meta.synthetic"), F.lit(not strict)
     parts = [
+        headers.where((F.col("document") == documents.WEEKLY_MARGINS) & (synthetic != expected)).select(
+            F.lit("VP").alias("check"), F.col("document").alias("key")
+        ),
+        names.join(stored, "key", "left_anti").select(F.lit("V8").alias("check"), F.concat("key", F.lit(":missing")).alias("key")),
         quality.document_shape_check(lines).select("check", F.concat_ws(":", "document", "fault").alias("key")),
-        quality.aligned_arrays_check(b).select("check", "key_text").withColumnRenamed("key_text", "key"),
-        quality.rates_complete_check(b).select("check", F.concat_ws(":", "currency", "fault").alias("key")),
+        quality.written_arrays_check(lines),
         quality.shared_axis_check(headers.where(F.col("document").isin(*documents.WEEKLY_DOCUMENTS))).select(
             "check", F.col("document").alias("key")
         ),
         quality.days_ascending_check(headers.where(F.col("document") == documents.DAILY_MARGINS)).select(
             "check", F.coalesce(F.col("position").cast("string"), F.lit("days")).alias("key")
         ),
-        headers.where(F.col("meta.synthetic").isNull() | (F.col("meta.synthetic") != F.lit(not b.settings.strict))).select(
-            F.lit("V8b").alias("check"), F.col("document").alias("key")
-        ),
+        headers.where(~synthetic.eqNullSafe(expected)).select(F.lit("V8b").alias("check"), F.col("document").alias("key")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -201,7 +206,7 @@ def run_build(spark: SparkSession, data_dir: str, root: str, settings: BuildSett
     candidate_root = _join(root, "candidate")
     for doc in documents.all_documents(sb):
         publish.write_document(doc, _join(candidate_root, doc.name))
-    doc_violations = document_checks(spark, sb, candidate_root).groupBy("check").agg(F.count(F.lit(1)).alias("n"))
+    doc_violations = document_checks(spark, settings.strict, candidate_root).groupBy("check").agg(F.count(F.lit(1)).alias("n"))
     doc_violations = doc_violations.collect()
     order = quality.DOCUMENT_CHECK_ORDER
     doc_rows = [("check", r["check"], "fail", r["n"], 50 + order.index(r["check"])) for r in doc_violations]
@@ -280,10 +285,12 @@ def stored_settings(spark: SparkSession, root: str) -> BuildSettings:
 
 
 def reverify_build(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Rerun every staging check on a stored build, with the settings stored
-    in the build itself, and return the ordered report (see
-    :func:`priceseries.plans.quality.staging_check_report`). A build with
-    missing tables reports V1a before anything else runs."""
+    """Rerun every check on a stored build, with the settings stored in the
+    build itself, and return the ordered report (see
+    :func:`priceseries.plans.quality.staging_check_report`). The document
+    checks follow the staging checks and read the published files; a build
+    that published nothing has none. A build with missing tables reports V1a
+    before anything else runs."""
     stored = {}
     for name in quality.REQUIRED_TABLES:
         path = _join(root, "staging", name)
@@ -302,4 +309,12 @@ def reverify_build(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     settings = stored_settings(spark, root)
     b = FuelBuild.load(spark, data_dir, settings)
     sb = stored_build(spark, b, stored)
-    return quality.staging_check_report(sb, stored)
+    report = quality.staging_check_report(sb, stored)
+    published = _join(root, "published")
+    if not _exists(spark, published):
+        return report
+    violations = document_checks(spark, settings.strict, published)
+    first = len(quality.STAGING_CHECK_ORDER) + 1
+    return quality.with_first_failure(
+        report.drop("error").unionByName(quality.check_report(violations, quality.DOCUMENT_CHECK_ORDER, first))
+    )

@@ -436,7 +436,7 @@ def write_published_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         publish.write_document(doc, f"{root}/{doc.name}")
     lines = publish.read_document_lines(spark, f"{root}/*")
     per_line = lines.select(
-        F.regexp_extract("file", r"/([^/]+)/[^/]+$", 1).alias("document"),
+        F.regexp_extract("folder", r"[^/]+$", 0).alias("document"),
         F.length("text").alias("n"),
         (F.size(F.split("text", "null")) - 1).alias("k"),
     )
@@ -471,11 +471,11 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reverify_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a build's staging tables, then rerun every staging check on the
-    stored build with its own stored settings."""
+    """Run a build, then rerun every check on what it stored, with its own
+    stored settings."""
     _, settings = _publishable_run(spark, data_dir)
     root = fresh_dir(spark, "build")
-    build.write_staging(FuelBuild.load(spark, data_dir, settings), root)
+    build.run_build(spark, data_dir, root, settings)
     return build.reverify_build(spark, data_dir, root)
 
 

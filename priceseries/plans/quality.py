@@ -26,7 +26,7 @@ STAGING_CHECK_ORDER = (
 )
 
 # Checks on the written documents, in the order they decide a build's error.
-DOCUMENT_CHECK_ORDER = ("V8", "V8b", "V9", "V10", "V11", "V11b", "V12", "V17", "V18a", "V18")
+DOCUMENT_CHECK_ORDER = ("VP", "V8", "V8b", "V9", "V10", "V11", "V11b", "V12", "V17", "V18a", "V18")
 
 # Staging tables every build must produce, and the settings columns.
 REQUIRED_TABLES = (
@@ -163,26 +163,34 @@ def staging_violation_keys(b: FuelBuild, tables: dict | None = None) -> DataFram
     return out
 
 
-def staging_check_report(b: FuelBuild, tables: dict | None = None) -> DataFrame:
-    """Every staging check in execution order with its violation count, first
-    keys and status; ``error`` names the first failing check on every row.
-    Columns: seq, check, status, n_violations, first_keys, error."""
-    spark = b.spark
-    order = spark.createDataFrame(list(enumerate(STAGING_CHECK_ORDER, 1)), "seq int, check string")
+def check_report(violations: DataFrame, order: tuple[str, ...], first: int = 1) -> DataFrame:
+    """The checks of ``order``, numbered from ``first``, with what ``violations``
+    (check, key) holds against them: seq, check, status, n_violations, first_keys."""
+    spark = violations.sparkSession
+    names = spark.createDataFrame(list(enumerate(order, first)), "seq int, check string")
     # The violations feed both the counts and the first keys; they are
     # computed once and kept in the shared checkpoint folder.
     checkpoint_root(spark)
-    violations = staging_violation_keys(b, tables).checkpoint(eager=True)
-    summary = checks.summarise_violations(violations, F.col("key"))
-    report = F.broadcast(order).join(summary, "check", "left").select(
+    summary = checks.summarise_violations(violations.checkpoint(eager=True), F.col("key"))
+    return F.broadcast(names).join(summary, "check", "left").select(
         "seq",
         "check",
         F.when(F.col("n_violations") > 0, F.lit("fail")).otherwise(F.lit("pass")).alias("status"),
         F.coalesce(F.col("n_violations"), F.lit(0)).cast("bigint").alias("n_violations"),
         "first_keys",
     )
-    first_fail = report.where(F.col("status") == "fail").agg(F.min_by("check", "seq").alias("error"))
-    return report.crossJoin(first_fail)
+
+
+def with_first_failure(report: DataFrame) -> DataFrame:
+    """``report`` with ``error``, the first failing check, on every row."""
+    return report.crossJoin(report.where(F.col("status") == "fail").agg(F.min_by("check", "seq").alias("error")))
+
+
+def staging_check_report(b: FuelBuild, tables: dict | None = None) -> DataFrame:
+    """Every staging check in execution order with its violation count, first
+    keys and status; ``error`` names the first failing check on every row.
+    Columns: seq, check, status, n_violations, first_keys, error."""
+    return with_first_failure(check_report(staging_violation_keys(b, tables), STAGING_CHECK_ORDER))
 
 
 # ---------------------------------------------------------- document checks
@@ -224,6 +232,41 @@ def rates_complete_check(b: FuelBuild) -> DataFrame:
     )
 
 
+# The array check of each document and the keys that name one of its series.
+WRITTEN_ARRAYS = {
+    documents.WEEKLY_MARGINS: ("V9", ("market", "key")),
+    documents.RETAIL_PRICES: ("V10", ("cc", "fuel", "tax")),
+    documents.EXCHANGE_RATES: ("V11", ("currency",)),
+    documents.REGIONAL_PRICES: ("V11b", ("code", "fuel")),
+    documents.DAILY_MARGINS: ("V17", ("market", "key")),
+}
+_ENTRY_SCHEMA = """kind string, entry struct<market:string, key:string, cc:string, fuel:string, tax:string,
+    code:string, currency:string, values:array<double>, rates:array<double>>"""
+
+
+def written_arrays_check(lines: DataFrame) -> DataFrame:
+    """V9, V10, V11, V11b and V17 on documents as they are stored
+    (``publish.read_document_lines``): series whose array is absent or not as
+    long as the document's axis, unless it may be empty, and rates with a NULL.
+    Columns: check, key."""
+    header = lines.select("folder", F.from_json("text", publish.HEADER_SCHEMA).alias("h")).where("h.kind = 'header'")
+    axes = header.select("folder", "h.document", F.size("h.axis").alias("axis_n"))
+    entries = lines.select("folder", F.from_json("text", _ENTRY_SCHEMA).alias("e")).where("e.kind = 'entry'")
+    series = entries.select("folder", "e.entry.*").join(F.broadcast(axes), "folder")
+    out = None
+    for document, (check, keys) in WRITTEN_ARRAYS.items():
+        array = F.col("rates" if document == documents.EXCHANGE_RATES else "values")
+        right = F.size(array) == F.col("axis_n")
+        if document == documents.EXCHANGE_RATES:
+            right = right & ~F.exists(array, lambda x: x.isNull())
+        if document in documents.EMPTY_ALLOWED:
+            right = right | ((F.size(array) == 0) & F.col("key").isin(*documents.EMPTY_ALLOWED[document]))
+        bad = series.where((F.col("document") == document) & ~F.coalesce(right, F.lit(False)))
+        bad = bad.select(F.lit(check).alias("check"), F.concat_ws("|", *keys).alias("key"))
+        out = bad if out is None else out.unionByName(bad)
+    return out
+
+
 def shared_axis_check(headers: DataFrame, reference: str = documents.WEEKLY_MARGINS) -> DataFrame:
     """V12: weekly documents whose axis is NULL or differs from the weekly
     margins document's (which must itself be non-NULL). ``headers``:
@@ -300,7 +343,7 @@ def document_shape_check(lines: DataFrame) -> DataFrame:
     kind = F.try_variant_get(j, "$.kind", "string")
     doc = F.try_variant_get(j, "$.document", "string")
     parsed = lines.select(
-        "file",
+        "folder",
         kind.alias("kind"),
         doc.alias("document"),
         F.schema_of_variant(F.try_variant_get(j, "$.axis", "variant")).alias("axis_t"),
@@ -310,29 +353,29 @@ def document_shape_check(lines: DataFrame) -> DataFrame:
         F.try_variant_get(j, "$.entry", "variant").alias("entry"),
         F.try_variant_get(j, "$.ord", "int").alias("ord"),
     )
-    header = parsed.where(F.col("kind") == "header").select("file", "document", "axis_t", "axis_name", "meta_t", "syn_t")
+    header = parsed.where(F.col("kind") == "header").select("folder", "document", "axis_t", "axis_name", "meta_t", "syn_t")
     entries = parsed.where(F.col("kind") == "entry")
     first_entry = entries.where(F.col("ord") == 1).select(
-        "file",
+        "folder",
         F.schema_of_variant("entry").alias("entry_t"),
         F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.values", "variant")).alias("values_t"),
         F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.rates", "variant")).alias("rates_t"),
     )
-    rate_files = header.where(F.col("document") == documents.EXCHANGE_RATES).select("file")
+    rate_files = header.where(F.col("document") == documents.EXCHANGE_RATES).select("folder")
     bad_rates = (
-        entries.join(rate_files, "file", "left_semi")
+        entries.join(rate_files, "folder", "left_semi")
         .where(
             ~F.coalesce(
                 F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.rates", "variant")).startswith("ARRAY"), F.lit(False)
             )
         )
-        .select("file")
+        .select("folder")
         .distinct()
         .withColumn("bad_rates", F.lit(True))
     )
-    counts = entries.groupBy("file").agg(F.count(F.lit(1)).alias("n_entries"))
-    files = lines.select("file").distinct()
-    j2 = files.join(header, "file", "left").join(first_entry, "file", "left").join(counts, "file", "left").join(bad_rates, "file", "left")
+    counts = entries.groupBy("folder").agg(F.count(F.lit(1)).alias("n_entries"))
+    files = lines.select("folder").distinct()
+    j2 = files.join(header, "folder", "left").join(first_entry, "folder", "left").join(counts, "folder", "left").join(bad_rates, "folder", "left")
     is_array = lambda c: F.coalesce(F.col(c).startswith("ARRAY"), F.lit(False))
     fault = (
         F.when(F.col("document").isNull(), F.lit("no header"))
@@ -344,7 +387,7 @@ def document_shape_check(lines: DataFrame) -> DataFrame:
         .when(F.coalesce(F.col("bad_rates"), F.lit(False)), F.lit("rates are not arrays"))
         .when(F.coalesce(F.col("syn_t"), F.lit("")) != "BOOLEAN", F.lit("synthetic is not a boolean"))
     )
-    return j2.select(F.lit("V8").alias("check"), F.coalesce("document", "file").alias("document"), fault.alias("fault")).where(
+    return j2.select(F.lit("V8").alias("check"), F.coalesce("document", "folder").alias("document"), fault.alias("fault")).where(
         F.col("fault").isNotNull()
     )
 

@@ -155,3 +155,30 @@ def test_document_shape_faults(spark, tmp_path):
         "daily_margins": "daily document has weeks",
         "retail_prices": "synthetic is not a boolean",
     }
+
+
+def test_stored_arrays_are_held_against_the_stored_axis(spark, tmp_path):
+    from priceseries.operators import publish
+    from priceseries.plans import quality
+
+    def write(name, axis, entries, part=0):
+        (tmp_path / name).mkdir(exist_ok=True)
+        header = [f'{{"kind":"header","document":"{name}","axis":{axis}}}'] if axis else []
+        lines = header + [f'{{"kind":"entry","ord":1,"entry":{{{e}}}}}' for e in entries]
+        (tmp_path / name / f"part-{part}.txt").write_text("\n".join(lines))
+
+    weeks = '["2026-08-03","2026-08-10"]'
+    write("weekly_margins", weeks, [
+        '"market":"A","key":"ulsd_brent","values":[1.0,null]',
+        '"market":"A","key":"gasoil_brent","values":[]',
+        '"market":"B","key":"ulsd_brent","values":[]',
+    ])
+    write("retail_prices", weeks, ['"cc":"SE","fuel":"diesel","tax":"with","values":[1.0,2.0]'])
+    write("retail_prices", None, ['"cc":"FI","fuel":"diesel","tax":"with","values":[1.0]'], part=1)
+    write("exchange_rates", weeks, ['"currency":"USD","rates":[1.1,null]', '"currency":"SEK","rates":[11.0,11.1]', '"currency":"NOK"'])
+    write("regional_prices", "null", ['"code":"AR1","fuel":"diesel","values":null'])
+    write("daily_margins", weeks, ['"market":"A","key":"ulsd_brent","values":[1.0,2.0,3.0]'])
+    found = quality.written_arrays_check(publish.read_document_lines(spark, f"{tmp_path}/*")).collect()
+    assert {(r["check"], r["key"]) for r in found} == {
+        ("V9", "B|ulsd_brent"), ("V10", "FI|diesel|with"), ("V11", "USD"), ("V11", "NOK"), ("V11b", "AR1|diesel"), ("V17", "A|ulsd_brent"),
+    }

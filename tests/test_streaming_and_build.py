@@ -4,6 +4,7 @@ batch ingest; a whole build checks, publishes, and keeps unchanged files."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,12 @@ def _files(folder):
     return {str(f.relative_to(folder)): f.read_bytes() for f in folder.rglob("part-*")}
 
 
+def _rewrite(folder, pattern, new):
+    for file in folder.glob("part-*"):
+        file.write_text(re.sub(pattern, new, file.read_text(), count=1))
+        (folder / f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def test_full_build_publishes_then_keeps_unchanged(spark, clean_dir, tmp_path):
     root = tmp_path / "build"
     assert _statuses(build.run_build(spark, clean_dir, str(root))) == ({}, ["published"] * 5)
@@ -90,6 +97,15 @@ def test_full_build_publishes_then_keeps_unchanged(spark, clean_dir, tmp_path):
     assert _files(root / "published") == published
     assert spark.read.parquet(f"{root}/staging/legs_weekly_observed").where("n_obs > 0").count() > 0
 
+    def failed():
+        return {r["check"] for r in build.reverify_build(spark, clean_dir, str(root)).collect() if r["status"] == "fail"}
+
+    assert failed() == set()
+    # A published retail price goes missing, and the weekly margins claim to be synthetic.
+    _rewrite(root / "published/retail_prices", r'"values":\[[^,\]]*,', '"values":[')
+    _rewrite(root / "published/weekly_margins", '"synthetic":false', '"synthetic":true')
+    assert failed() == {"V10", "VP", "V8b"}
+
 
 def test_repeated_stored_spot_row_fails_its_check(spark, clean_dir):
     b = FuelBuild.load(spark, clean_dir)
