@@ -10,10 +10,9 @@ Axes are bounded by their date span, so the header row is small.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,15 +69,15 @@ def make_header(name: str, axis: DataFrame, date_col: str, axis_name: str, meta)
 
 
 def make_body(name: str, packed: DataFrame, entry_cols, order_cols) -> DataFrame:
-    """Body rows with a 1-based ``ord`` from ``order_cols``. The ordering is a
-    window over the series list, whose length is the number of series."""
-    from pyspark.sql import Window
-
-    w = Window.orderBy(*order_cols)
-    return packed.select(
-        F.lit(name).alias("document"),
-        F.row_number().over(w).cast("int").alias("ord"),
-        F.struct(*entry_cols).alias("entry"),
+    """Body rows with a 1-based ``ord`` from ``order_cols``, which name a series.
+    Only these names are numbered in one place; the arrays stay spread over tasks."""
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(order_cols)]
+    names = packed.select(*keys).distinct()
+    numbered = names.withColumn("_place", F.row_number().over(Window.orderBy(*names.columns)))
+    body = packed.select(*keys, F.struct(*entry_cols).alias("entry")).alias("body")
+    same = [F.col(f"body.{k}").eqNullSafe(F.col(f"numbered.{k}")) for k in names.columns]
+    return body.join(numbered.alias("numbered"), same).select(
+        F.lit(name).alias("document"), F.col("_place").cast("int").alias("ord"), "entry"
     )
 
 
@@ -218,14 +217,6 @@ def record_build_meta(build_runs: DataFrame, run_id: int) -> DataFrame:
     return meta
 
 
-def dates_between(lo: _dt.date, hi: _dt.date, step: int = 7) -> list[_dt.date]:
-    out, d = [], lo
-    while d <= hi:
-        out.append(d)
-        d += _dt.timedelta(days=step)
-    return out
-
-
 EMPTY_LINES_SCHEMA = T.StructType(
     [T.StructField("document", T.StringType()), T.StructField("ord", T.IntegerType()), T.StructField("line", T.StringType())]
 )
