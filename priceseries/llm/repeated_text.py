@@ -11,8 +11,11 @@ gathered by hash, its suffixes are sorted, and runs of suffixes that agree in
 it. Owners are told which windows are theirs; of the other windows with a shared
 anchor each repeats an earlier document.
 
-Messages are reduced before every shuffle to one per hash or text and batch, so
-a passage found in a third of all documents costs no task more than others.
+Messages are reduced before every shuffle to one per hash or text and batch. A
+line in a third of all documents still gives as many different texts around its
+ends as it has surroundings. The windows of such common anchors are therefore
+gathered by all their bytes instead of by anchor: equal ones meet, different ones
+spread over all tasks, and no sort grows with the number of documents.
 
 Defined cases: null and short texts are kept as they are; rows with a null id
 count as one document that comes first; repeated rows belong to one document and
@@ -35,8 +38,11 @@ from priceseries.session import fresh_dir
 
 LENGTH = 50
 GRAM = 20
-# Bytes whose suffixes are sorted together, if no single anchor has more.
+# Bytes whose suffixes are sorted together; the last anchor may exceed them.
 _SORTED_BYTES = 500_000
+# Places of an anchor from which on its windows are gathered one by one. At most
+# 65535, which is as far as a batch counts.
+_COMMON = 4_000
 _NO_ID = -(1 << 63)
 # Odd factors for the eight-byte words of a k-gram.
 _FACTORS = np.random.default_rng(1).integers(1, 1 << 63, 8, np.uint64) | np.uint64(1)
@@ -85,24 +91,31 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 def shared_anchors(texts: DataFrame, length: int, gram: int, buckets: int) -> DataFrame:
-    """Rows (id, ``hashes``): the anchor hashes of a document that others hold too."""
+    """Rows (id, ``hashes``, ``common``): the anchor hashes of a document that others
+    hold too. Each hash with many places is named in ``common`` of one document or more."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One question per hash and batch; hashes that two documents of the
         batch share are answered for the others at once (bucket -1)."""
         for batch in batches:
-            own = [np.unique(window_anchors(np.frombuffer(_bytes_of(t), np.uint8), length, gram)[0]) for t in batch["text"]]
+            own = [
+                np.unique(window_anchors(np.frombuffer(_bytes_of(t), np.uint8), length, gram)[0], return_counts=True)
+                for t in batch["text"]
+            ]
             if not own:
                 continue
-            hashes = np.concatenate(own)
-            ids = np.repeat(batch["id"].to_numpy(np.int64), [len(h) for h in own])
+            hashes = np.concatenate([h for h, _ in own])
+            places = np.concatenate([n for _, n in own])
+            ids = np.repeat(batch["id"].to_numpy(np.int64), [len(h) for h, _ in own])
             order = np.argsort(hashes, kind="stable")
-            hashes, ids = hashes[order], ids[order]
+            hashes, ids, places = hashes[order], ids[order], places[order]
             first = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
             again = ~first
             if again.any():
-                yield pd.DataFrame({"bucket": -1, "hashes": [_short(hashes[again]).tobytes()], "ids": [ids[again].tobytes()], "known": [b""]})
+                yield pd.DataFrame({"bucket": -1, "hashes": [_short(hashes[again]).tobytes()], "ids": [ids[again].tobytes()], "known": [b""], "places": [b""]})
             known = np.concatenate([again[1:], [False]])[: len(hashes)][first]
+            if len(places):
+                places = np.minimum(np.add.reduceat(places, np.flatnonzero(first)), 65535).astype(np.uint16)
             hashes, ids = hashes[first], ids[first]
             bucket = (hashes % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((ids, bucket))
@@ -113,29 +126,35 @@ def shared_anchors(texts: DataFrame, length: int, gram: int, buckets: int) -> Da
                 "hashes": [_short(hashes[o]).tobytes() for _, o in rows],
                 "ids": [ids[o].tobytes() for _, o in rows],
                 "known": [known[o].tobytes() for _, o in rows],
+                "places": [places[o].tobytes() for _, o in rows],
             })
 
     def answer(bucket: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(bucket["hashes"]), np.uint32)
         ids = np.frombuffer(b"".join(bucket["ids"]), np.int64)
         known = np.frombuffer(b"".join(bucket["known"]), bool)
+        places = np.frombuffer(b"".join(bucket["places"]), np.uint16)
         order = np.argsort(hashes, kind="stable")
         equal = hashes[order][1:] == hashes[order][:-1]
+        first = np.flatnonzero(np.concatenate([[True], ~equal]))
+        common = np.zeros(len(hashes), bool)
+        common[order[first]] = np.add.reduceat(places[order], first, dtype=np.int64) >= _COMMON
         shared = known.copy()
         shared[order[1:][equal]] = True
         shared[order[:-1][equal]] = True
-        return pd.DataFrame({"id": ids[shared], "hash": hashes[shared].astype(np.int64)})
+        return pd.DataFrame({"id": ids[shared], "hash": hashes[shared].astype(np.int64), "common": common[shared]})
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for hashes, ids in zip(batch["hashes"], batch["ids"]):
-                yield pd.DataFrame({"id": np.frombuffer(ids, np.int64), "hash": np.frombuffer(hashes, np.uint32).astype(np.int64)})
+                yield pd.DataFrame({"id": np.frombuffer(ids, np.int64), "hash": np.frombuffer(hashes, np.uint32).astype(np.int64), "common": False})
 
     path = fresh_dir(texts.sparkSession, "anchors")
-    asked = stored_at(texts.mapInPandas(ask, "bucket long, hashes binary, ids binary, known binary"), path)
-    answered = asked.where("bucket >= 0").groupBy("bucket").applyInPandas(answer, "id long, hash long")
-    answered = answered.unionByName(asked.where("bucket < 0").mapInPandas(unpack, "id long, hash long"))
-    shared = stored(answered.groupBy("id").agg(F.collect_set("hash").alias("hashes")), "shared")
+    asked = stored_at(texts.mapInPandas(ask, "bucket long, hashes binary, ids binary, known binary, places binary"), path)
+    answered = asked.where("bucket >= 0").groupBy("bucket").applyInPandas(answer, "id long, hash long, common boolean")
+    answered = answered.unionByName(asked.where("bucket < 0").mapInPandas(unpack, "id long, hash long, common boolean"))
+    common = F.collect_set(F.when(F.col("common"), F.col("hash"))).alias("common")
+    shared = stored(answered.groupBy("id").agg(F.collect_set("hash").alias("hashes"), common), "shared")
     discard(texts.sparkSession, path)
     return shared
 
@@ -171,6 +190,21 @@ def _digest(passage: bytes) -> int:
     return xxhash.xxh64_intdigest(passage) - (1 << 63)
 
 
+def _stretches(data: bytes, shared: np.ndarray, common: np.ndarray, length: int, gram: int) -> Iterator[tuple[int, int, int]]:
+    """Where windows of shared anchors start: what they are gathered by, and the
+    first and last start. Windows of common anchors stand alone."""
+    anchors, first, last = window_anchors(np.frombuffer(data, np.uint8), length, gram)
+    short = _short(anchors)
+    chosen = np.isin(short, shared)
+    alone = np.isin(short[chosen], common)
+    for anchor, a, b, single in zip(*(x.tolist() for x in (anchors[chosen], first[chosen], last[chosen], alone))):
+        if single:
+            for start in range(a, b + 1):
+                yield _digest(data[start : start + length]), start, start
+        else:
+            yield anchor - (1 << 63), a, b
+
+
 def remove_repeats(
     docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH, gram: int = GRAM
 ) -> DataFrame:
@@ -184,6 +218,10 @@ def remove_repeats(
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc")
     texts = docs.select(key, F.col(text).alias("text"), others)
     shared = shared_anchors(texts.select("id", "text"), length, gram, buckets)
+    # At most one anchor in _COMMON places of the whole table.
+    named = shared.select(F.explode("common").alias("hash")).distinct().collect()
+    common = np.array(sorted(r["hash"] for r in named), np.uint32)
+    shared = shared.drop("common")
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The text around shared anchors, once per batch with its smallest document."""
@@ -191,13 +229,11 @@ def remove_repeats(
             smallest: dict[bytes, tuple[int, int]] = {}
             for id, text, hashes in zip(batch["id"], batch["text"], batch["hashes"]):
                 data = _bytes_of(text)
-                anchors, first, last = window_anchors(np.frombuffer(data, np.uint8), length, gram)
-                chosen = np.isin(_short(anchors), hashes)
-                for anchor, a, b in zip(anchors[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist()):
+                for anchor, a, b in _stretches(data, hashes, common, length, gram):
                     passage = data[a : b + length]
                     seen = smallest.get(passage)
                     if seen is None or id < seen[1]:
-                        smallest[passage] = (anchor - (1 << 63), id)
+                        smallest[passage] = (anchor, id)
             yield pd.DataFrame(
                 [(anchor, passage, id) for passage, (anchor, id) in smallest.items()], columns=["anchor", "passage", "id"]
             )
@@ -232,7 +268,7 @@ def remove_repeats(
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([_cut(*row, length, gram) for row in zip(*batch)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+            yield pd.DataFrame([_cut(*row, common, length, gram) for row in zip(*batch)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     return (
         texts.join(verdicts, "id", "left")
@@ -240,15 +276,13 @@ def remove_repeats(
     )
 
 
-def _cut(text: str | None, shared, passages, masks, length: int, gram: int) -> tuple[int, int, int, bytes]:
+def _cut(text: str | None, shared, passages, masks, common: np.ndarray, length: int, gram: int) -> tuple[int, int, int, bytes]:
     data = _bytes_of(text)
     if shared is None or len(data) < length:
         return len(data), 0, 0, data
-    anchors, first, last = window_anchors(np.frombuffer(data, np.uint8), length, gram)
     mine = {} if passages is None else dict(zip(passages.tolist(), masks.tolist()))
     removed = np.zeros(len(data) + 1, np.int64)
-    for k in np.flatnonzero(np.isin(_short(anchors), shared)).tolist():
-        a, b = int(first[k]), int(last[k])
+    for _, a, b in _stretches(data, shared, common, length, gram):
         mask = mine.get(_digest(data[a : b + length]), 0)
         if mask == 0:
             removed[a] += 1

@@ -58,6 +58,23 @@ def test_a_common_line_with_differing_surroundings_is_removed_everywhere(make_do
     assert sorted(((*r[:4], bytes(r[4])) for r in got.collect()), key=str) == removed_bytes(rows, repeated_text.LENGTH)
 
 
+def test_no_sort_grows_with_the_surroundings_of_a_common_line(make_docs, monkeypatch):
+    sort = repeated_text.owned_windows
+
+    def small_sort(passages, ids, length):
+        assert len(passages) < 100
+        return sort(passages, ids, length)
+
+    monkeypatch.setattr(repeated_text, "owned_windows", small_sort)
+    monkeypatch.setattr(repeated_text, "_SORTED_BYTES", 1)
+    monkeypatch.setattr(repeated_text, "_COMMON", 50, raising=False)
+    choose = random.Random(7)
+    line = "this notice of more than fifty bytes stands in every single document"
+    rows = [(i, f"{choose.randrange(10**6)} {line} {choose.randrange(200)} and {line}{choose.random()}") for i in range(300)]
+    got = repeated_text.remove_repeats(make_docs(rows)).select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+    assert sorted(((*r[:4], bytes(r[4])) for r in got.collect()), key=str) == removed_bytes(rows, repeated_text.LENGTH)
+
+
 def test_removing_from_an_empty_table(make_docs):
     assert repeated_text.remove_repeats(make_docs([])).count() == 0
 
