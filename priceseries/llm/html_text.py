@@ -4,7 +4,8 @@ Markup is stripped into lines, one per block element. The text lengths of the
 lines are summed over sliding windows; where the sums surge the main text
 starts, where they dive to nothing it ends, and the lines between are kept.
 Menus, adverts, comments and the like leave lines without text, so they form
-dives of their own.
+dives of their own, and so do the borders of ``<article>`` and ``<main>``. Where
+such an element holds a surge, the rest of its text is kept too.
 
 Defined cases: a null or empty page and a page without text give an empty
 string; unclosed tags end with their parent; repeated rows are treated alike.
@@ -61,16 +62,20 @@ def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
     return not CHROME_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page: text, its characters outside links, and whether it
-    stands in an article. Chrome leaves an empty line."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(html: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int]]]:
+    """Lines of a page: text, its characters outside links, and the number of the
+    section it stands in. Chrome leaves an empty line. Then the sections: their
+    element and the section around them; the first is the page itself. Articles
+    within an article belong to it."""
+    lines: list[tuple[str, int, int]] = []
+    sections = [("", 0)]
+    section = 0
     parts: list[str] = []
     linked = 0
     in_link = False
-    open_tags: list[tuple[str, bool, bool]] = []  # name, and whether text in it is chrome or an article's
+    open_tags: list[tuple[str, bool, int]] = []  # name, whether text in it is chrome, and its section
     open_names: Counter[str] = Counter()
-    hidden = in_article = False
+    hidden = False
     if _UNCLOSED.search(html, html.rfind(">") + 1):
         html += ">"  # a tag that never ends takes the rest of the page
     at = 0
@@ -78,12 +83,16 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
-        lines.append((text, max(0, len(text) - linked), in_article))
+        lines.append((text, max(0, len(text) - linked), section))
         parts.clear()
         linked = 0
 
-    def enter(name: str, chrome: bool, article: bool) -> None:
-        open_tags.append((name, hidden or chrome, in_article or article))
+    def enter(name: str, chrome: bool) -> None:
+        inner = section
+        if not (hidden or chrome) and (name == "article" or name == "main") and sections[section][0] in ("", "main"):
+            inner = len(sections)
+            sections.append((name, section))
+        open_tags.append((name, hidden or chrome, inner))
         open_names[name] += 1
 
     def leave(name: str) -> None:
@@ -105,8 +114,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if name in INLINE:
             if name == "a":
                 in_link = not token[2]
-            if not (token[2] or hidden) and _NAMES.search(token[4]) and _is_chrome(name, token[4], in_article):
-                enter(name, True, False)
+            if not (token[2] or hidden) and _NAMES.search(token[4]) and _is_chrome(name, token[4], section > 0):
+                enter(name, True)
             elif token[2] and open_tags and open_tags[-1][0] == name:
                 leave(name)
         else:
@@ -114,13 +123,16 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 end_line()
             if token[2]:
                 leave(name)
-            elif not token[4].endswith("/") and (name not in UNNESTED or _is_chrome(name, token[4], in_article)):
-                enter(name, _is_chrome(name, token[4], in_article), name in ("article", "main"))
-        _, hidden, in_article = open_tags[-1] if open_tags else ("", False, False)
+            elif not token[4].endswith("/") and (name not in UNNESTED or _is_chrome(name, token[4], section > 0)):
+                enter(name, _is_chrome(name, token[4], section > 0))
+        before = section
+        _, hidden, section = open_tags[-1] if open_tags else ("", False, 0)
+        if section != before:
+            lines += [("", 0, section)] * WINDOW_LINES
     if not hidden:
         parts.append(html[at:])
         end_line()
-    return lines
+    return lines, sections
 
 
 def between_surge_and_dive(lengths: list[int], surge: int) -> list[bool]:
@@ -138,17 +150,20 @@ def between_surge_and_dive(lengths: list[int], surge: int) -> list[bool]:
 
 
 def main_text(html: str | None) -> str:
-    lines = page_lines(html or "")
-    marked = any(article and text for text, _, article in lines)
-    if marked:  # the page says where its article is, so any text there is a surge
-        lengths = [len(text) if article else 0 for text, _, article in lines]
+    lines, sections = page_lines(html or "")
+    lengths = [length for _, length, _ in lines]
+    keep = between_surge_and_dive(lengths, SURGE_CHARS)
+    marked = {section for text, _, section in lines if text and section}
+    # Teasers come in numbers: a single article is the page's own, however short.
+    # Without any surge there is no other text that several could point to.
+    if any(keep) and sum(name == "article" for name, _ in sections) > 1:
+        whole = {section for (text, _, section), kept in zip(lines, keep) if kept and text and section}
+        whole |= {sections[section][1] for section in whole} - {0}
     else:
-        lengths = [length for _, length, _ in lines]
-    surge = 1 if marked else SURGE_CHARS
-    keep = between_surge_and_dive(lengths, surge)
-    if not any(keep):
+        whole = marked
+    if not any(keep) and not marked:
         keep = between_surge_and_dive(lengths, 1)
-    return " ".join(text for (text, _, article), kept in zip(lines, keep) if kept and text and (article or not marked))
+    return " ".join(text for (text, _, section), kept in zip(lines, keep) if text and (kept or section in whole))
 
 
 @F.pandas_udf(T.StringType())

@@ -125,3 +125,12 @@ def test_very_long_and_broken_pages_end():
     assert html_text.main_text("<p>" + "word " * 200_000).split() == ["word"] * 200_000
     assert isinstance(html_text.main_text("<div><" * 50_000), str)
     assert isinstance(html_text.main_text('<a title="' * 20_000), str)
+
+
+def test_long_text_beside_article_cards_is_kept():
+    story = " ".join(f"Sentence {k} of the story." for k in range(30))
+    cards = "".join(f"<article><h3><a href=/{k}>Card {k}</a></h3><p>Read it.</p></article>" for k in range(4))
+    assert html_text.main_text(f"<body><div><p>{story}</p></div>{cards}") == story
+    assert html_text.main_text(f"<main><h1>Title</h1><article><p>{story}</p></article></main>{cards}") == f"Title {story}"
+    assert html_text.main_text(f"<div><p>{story}</p></div><article><p>Short.</p></article>") == f"{story} Short."
+    assert html_text.main_text(cards) == " ".join(f"Card {k} Read it." for k in range(4))
