@@ -3,8 +3,8 @@
 Markup is stripped into lines, one per block element. The text lengths of the
 lines are summed over sliding windows; where the sums surge the main text
 starts, where they dive to nothing it ends, and the lines between are kept.
-Menus, adverts, comments and the like leave lines without text, so they form
-dives of their own, and so do the borders of ``<article>`` and ``<main>``. Where
+Tags without text between them leave no line. Menus, adverts, comments and the
+like leave a window of empty lines, so they form dives of their own, and so do the borders of ``<article>`` and ``<main>``. Where
 such an element holds a surge, the rest of its text is kept too.
 
 Defined cases: a null or empty page and a page without text give an empty
@@ -64,7 +64,7 @@ def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
 
 def page_lines(html: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int]]]:
     """Lines of a page: text, its characters outside links, and the number of the
-    section it stands in. Chrome leaves an empty line. Then the sections: their
+    section it stands in. Chrome leaves a window of empty lines. Then the sections: their
     element and the section around them; the first is the page itself. Articles
     within an article belong to it."""
     lines: list[tuple[str, int, int]] = []
@@ -83,7 +83,8 @@ def page_lines(html: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, i
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
-        lines.append((text, max(0, len(text) - linked), section))
+        if text:
+            lines.append((text, max(0, len(text) - linked), section))
         parts.clear()
         linked = 0
 
@@ -125,9 +126,9 @@ def page_lines(html: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, i
                 leave(name)
             elif not token[4].endswith("/") and (name not in UNNESTED or _is_chrome(name, token[4], section > 0)):
                 enter(name, _is_chrome(name, token[4], section > 0))
-        before = section
+        before = hidden, section
         _, hidden, section = open_tags[-1] if open_tags else ("", False, 0)
-        if section != before:
+        if (hidden, section) != before and name not in INLINE:
             lines += [("", 0, section)] * WINDOW_LINES
     if not hidden:
         parts.append(html[at:])

@@ -134,3 +134,10 @@ def test_long_text_beside_article_cards_is_kept():
     assert html_text.main_text(f"<main><h1>Title</h1><article><p>{story}</p></article></main>{cards}") == f"Title {story}"
     assert html_text.main_text(f"<div><p>{story}</p></div><article><p>Short.</p></article>") == f"{story} Short."
     assert html_text.main_text(cards) == " ".join(f"Card {k} Read it." for k in range(4))
+
+
+def test_tags_alone_do_not_end_the_text():
+    story = " ".join(f"Sentence {k} of the story." for k in range(30))
+    short = "<div><div><p>A short one.</p></div></div><table><tbody><tr><td>1</td></tr><tr><td>2</td></tr></tbody></table>"
+    assert html_text.main_text(f"<div><div><p>{story}</p></div></div>{short}<div><p>End.</p></div>") == f"{story} A short one. 1 2 End."
+    assert html_text.main_text(f"<div><p>{story}</p></div><nav>Menu</nav><div>Imprint</div>") == story
