@@ -33,7 +33,7 @@ _TOKEN = re.compile(
     re.S | re.I | re.X,
 )
 _UNCLOSED = re.compile(r"</?[a-z]", re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements that stay inside a line of text.
 INLINE = frozenset(
@@ -43,23 +43,37 @@ INLINE = frozenset(
 UNNESTED = frozenset(
     "area base br col embed hr img input link meta param source track wbr p li dt dd tr td th thead tbody tfoot option html body head".split()
 )
+# Elements that never have content.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold no main text; a header inside an article holds its title.
-CHROME = frozenset("nav footer aside form dialog menu figcaption".split())
-# Words in class, id or role names that mark the same.
+CHROME = frozenset("nav footer aside form dialog menu".split())
+# Words that mark the same as class, id or role names.
 CHROME_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent
-    notice alert menu nav navbar navigation breadcrumb breadcrumbs sidebar footer comment comments respond replies disqus
+    menu nav navbar navigation breadcrumb breadcrumbs sidebar footer comment comments respond replies disqus
     share sharing social related recommended newsletter subscribe signup popup modal complementary contentinfo""".split()
 )
+# Words that such names may have besides; any other word names a subject, as in "related-work".
+PLACE_NAMES = frozenset(
+    """area articles bar block bottom box button buttons container content form global header icons inner left link links list
+    main notice alert outer page panel posts primary right secondary section site slot thread top unit widget wrap wrapper""".split()
+)
 
 
 def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in CHROME or (tag == "header" and not in_article):
         return True
-    if tag in ("article", "main", "body", "html") and "comment" not in attributes.lower():
+    if tag in HEADINGS or tag in VOID or tag in ("main", "body", "html") or (tag == "article" and "comment" not in attributes.lower()):
         return False
-    names = " ".join("".join(groups) for groups in _NAMES.findall(attributes)).lower()
-    return not CHROME_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+    for kind, *values in _NAMES.findall(attributes):
+        if in_article and kind.lower() == "id":
+            continue  # there it names a part of the text
+        for name in "".join(values).lower().split():
+            words = set(re.split(r"[_\d-]+", name)) - {""}
+            if words & CHROME_NAMES and words <= CHROME_NAMES | PLACE_NAMES:
+                return True
+    return False
 
 
 def page_lines(html: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int]]]:

@@ -141,3 +141,13 @@ def test_tags_alone_do_not_end_the_text():
     short = "<div><div><p>A short one.</p></div></div><table><tbody><tr><td>1</td></tr><tr><td>2</td></tr></tbody></table>"
     assert html_text.main_text(f"<div><div><p>{story}</p></div></div>{short}<div><p>End.</p></div>") == f"{story} A short one. 1 2 End."
     assert html_text.main_text(f"<div><p>{story}</p></div><nav>Menu</nav><div>Imprint</div>") == story
+
+
+def test_names_of_subjects_are_not_chrome():
+    page = (
+        '<article><h2 id="social-impact" class="share">Impact</h2><section id="related-work"><p>Others did.</p></section>'
+        '<img class="banner" src=x><figure><figcaption>A caption.</figcaption></figure><div class="menu-costs">Costs.</div>'
+        '<div class="post related-posts">More</div><div class="ad-2">Buy</div><p>End.</p></article>'
+        '<div id="comments">Nice</div><div class="comments-area">Too</div>'
+    )
+    assert html_text.main_text(page) == "Impact Others did. A caption. Costs. End."
