@@ -97,3 +97,17 @@ def test_licences_are_found_in_their_variants(make_docs, odd_texts):
     assert by_id[4] == ("CC-BY-SA-4.0", ["CC-BY-SA-4.0", "MIT"])
     assert all(by_id[10 + k][0] is None for k in range(len(odd_texts)))
     assert licenses.find_licenses(make_docs([])).count() == 0
+
+
+def test_licences_are_found_in_running_text_and_as_full_texts(make_docs):
+    full = {name: texts[-1] for name, texts in licenses.known_templates().items() if len(texts[-1]) > 1000}
+    assert {"MIT", "BSD-3-Clause", "GPL-3.0", "Apache-2.0"} <= set(full)
+    rows = [(k, f"Some words before.\n{text}\nAnd after.") for k, text in enumerate(full.values())]
+    # Made-up holders and prose.
+    rows += [
+        (100, "The tool is small. It is released under the\nMIT License. Have fun with it."),
+        (101, full["MIT"].replace("Copyright (c)", "Copyright (c) 2020 A. Holder.") * 2),
+        (102, "Under these rights we talked about the license of the public house and the software."),
+    ]
+    found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(make_docs(rows)).collect()}
+    assert found == {**{k: [name] for k, name in enumerate(full)}, 100: ["MIT"], 101: ["MIT"], 102: []}
