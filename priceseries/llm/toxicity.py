@@ -7,8 +7,8 @@ correlations between voters, and gives every training text a posterior label.
 A linear classifier trained on those posteriors scores the corpus.
 
 Defined cases: a null or empty text gets the score of a text without any sign;
-labels that are null are not used; without labels the seed words alone decide;
-repeated rows get the same score.
+labels that are null are not used; where labels tell no term, a general list of
+insults decides; repeated rows get the same score.
 """
 
 from __future__ import annotations
@@ -34,8 +34,12 @@ CHANCE_SHARE = 0.008
 # Natural logarithm of about a million terms tried.
 CHANCE_STRENGTH = 14.0
 
-# English insults that count as toxic terms before any label is seen.
-SEED_WORDS = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+# Common English insults, used only where labels tell no term.
+GENERAL_INSULTS = """airhead arsehole asshole bastard bigot bitch blockhead bonehead bozo brainless brat buffoon clown coward
+    creep cretin crook deadbeat dimwit dipshit disgusting dork douchebag dumb dumbass dunce dweeb fool freak fuck garbage
+    halfwit hypocrite idiot ignoramus imbecile jackass jerk knucklehead liar loser lowlife lunatic maggot moron motherfucker
+    nitwit numbskull nutcase parasite pathetic pervert prick psycho scoundrel scum scumbag shithead simpleton sleazy
+    slob snob stupid sucker swine thug traitor trash twit vermin weasel weirdo wimp worthless wretch""".split()
 
 _words = re.compile(r"[^\W\d_]+").findall
 
@@ -73,7 +77,7 @@ def text_sketch(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 def mine_terms(training: DataFrame) -> list[str]:
     """Terms over-represented in toxic texts (``text``, ``toxic``), strongest
-    first by the likelihood ratio of their document counts, after the seeds.
+    first by the likelihood ratio of their document counts.
 
     Near copies count as one text, the ratio must beat what the luckiest of all
     terms reaches by chance, and of terms that begin alike only the strongest
@@ -82,7 +86,7 @@ def mine_terms(training: DataFrame) -> list[str]:
     sums = training.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     toxic, clean = sums["t"] or 0, sums["n"] - (sums["t"] or 0)
     if not toxic or not clean:
-        return list(SEED_WORDS)
+        return list(GENERAL_INSULTS)
     counts = (
         training.select("toxic", F.explode(terms_of("text")).alias("term"))
         .groupBy("term")
@@ -94,12 +98,12 @@ def mine_terms(training: DataFrame) -> list[str]:
     ).otherwise(0)
     telling = (F.col("a") / toxic > 8 * F.col("b") / clean) & (strength > CHANCE_STRENGTH)
     mined = counts.where(telling).orderBy(strength.desc(), "term").limit(MAX_TERMS).select("term").collect()
-    terms: list[str] = list(SEED_WORDS)
+    terms: list[str] = []
     for term in (r["term"] for r in mined):
         begin = term.rstrip("*")
         if not any(begin.startswith(t.rstrip("*")) or t.startswith(begin) for t in terms):
             terms.append(term)
-    return terms
+    return terms or list(GENERAL_INSULTS)
 
 
 def hit_matrix(found: list[list[int]], n_terms: int) -> tuple[np.ndarray, np.ndarray]:

@@ -71,6 +71,17 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert hits / (hits + wrong) > 0.9
 
 
+def test_toxic_terms_come_from_the_labels(make_docs, spark):
+    # Made-up texts whose insults are in no word list.
+    choose = np.random.default_rng(4)
+    words = ["".join(w) for w in choose.choice(list("acdeghnprst"), (3000, 7))]
+    texts = [" ".join([*choose.choice(words, 20), *(("you", "zorgle", "blimfark") if k % 4 == 0 else ("you", "too"))]) for k in range(150)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(150)], "doc_id long, toxic int")
+    docs = make_docs(enumerate(texts))
+    terms = toxicity.mine_terms(docs.join(labels, "doc_id").select("text", "toxic"))
+    assert {t[:4] for t in terms} == {"zorg", "blim"}
+
+
 def test_toxicity_without_labels_and_with_odd_texts(make_docs, odd_texts, spark):
     docs = make_docs([*enumerate(odd_texts), (90, "You pathetic worthless idiot"), (None, None)])
     model = toxicity.train_toxicity_model(docs, spark.createDataFrame([], "doc_id long, toxic int"))
