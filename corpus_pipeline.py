@@ -5,8 +5,9 @@ predecessor left and the data folder; all but the last return documents with the
 columns they came with. ``run`` applies them to the ``documents`` table and
 stores every step, so that a lost executor repeats one step at most.
 
-Defined cases: rows that repeat a document id are kept or removed together; null
-texts fail the quality rules; an empty table passes through as an empty one.
+Defined cases: rows that repeat a document id are kept or removed together, but
+of those with the same text only one stays; null texts fail the quality rules;
+an empty table passes through as an empty one.
 """
 
 from __future__ import annotations
@@ -37,9 +38,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies, once."""
     found = simhash.near_duplicates(docs)
-    return _only(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component"))).select(F.col("doc_id").alias("kept_id")))
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component"))).select(F.col("doc_id").alias("kept_id"))
+    return _only(docs, kept).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

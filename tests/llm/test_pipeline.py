@@ -32,3 +32,12 @@ def test_stages_keep_the_columns_and_drop_what_they_should(spark, make_docs, odd
 def test_pipeline_of_an_empty_table(spark, make_docs, tokenizer_dir, tmp_path):
     make_docs([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_table_loaded_twice_keeps_every_document_once(spark, make_docs):
+    choose = random.Random(3)
+    texts = [" ".join(str(choose.randrange(10**6)) for _ in range(50)) for _ in range(21)]
+    rows = [*enumerate(texts[:20]), (None, None)]
+    docs = make_docs([*rows, *rows, (5, texts[20])])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([*rows, (5, texts[20])], key=str)
