@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from priceseries.session import fresh_dir
@@ -38,3 +38,22 @@ def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``fresh_dir`` named and the caller has written and used up."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def numbered(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """``doc`` (the columns of ``rows`` as a struct) and ``number``, its place from
+    0 in the given order. Rows equal in it are told apart by their place in the input.
+
+    Rows are sorted over all tasks and stored, and every part is numbered from
+    where the parts before it end, so no task counts all rows. ``rows`` is computed
+    twice, as a sample of it sets the bounds of the parts.
+    """
+    placed = rows.select(F.struct(*order).alias("order"), F.monotonically_increasing_id().alias("tie"), F.struct("*").alias("doc"))
+    # The upper bits of these ids number the sorted parts, the lower 33 the rows of a part.
+    placed = stored(placed.orderBy("order", "tie").select("doc", F.monotonically_increasing_id().alias("place")), "numbered")
+    part = F.shiftright("place", 33)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row for each part, so their number has the bound of the shuffle's partitions.
+    starts = F.broadcast(sizes.select("part", before.alias("start")))
+    return placed.join(starts, part == F.col("part")).select("doc", (F.col("start") + F.col("place") % (1 << 33)).alias("number"))

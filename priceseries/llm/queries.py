@@ -13,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceseries.llm import html_text, licenses, mixing, nearest, packing, quality, repeated_text, simhash, token_counts, toxicity
-from priceseries.llm.common import read_table, word_count
+from priceseries.llm import html_text, licenses, mixing, nearest, packing, quality, repeated_text, sharding, simhash, token_counts, toxicity
+from priceseries.llm.common import read_table, stored, word_count
 from priceseries.session import fresh_dir
 
 TOXIC_SCORE = 0.7
 TOKEN_LIMIT = 4096
+SHARDS = 16
 
 
 def vocabulary(name: str) -> str:
@@ -97,3 +98,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages of earlier documents."""
     cut = repeated_text.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document in a reproducible shuffle."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    sharded = sharding.shard_rows(stored(docs, "document-sizes"), ["doc_id", "text_crc32", "size"], SHARDS)
+    return sharded.select("doc.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
