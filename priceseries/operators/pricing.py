@@ -59,6 +59,12 @@ def stack_legs(legs: DataFrame, keys, date_col: str, with_gasoil, with_levels: b
     return legs.select(*keys, date_col, F.inline(items)).withColumnRenamed("v", out)
 
 
+def stack_crude_spreads(legs: DataFrame, columns, out: str) -> DataFrame:
+    """One row per crude spread of every pivoted legs row, with the given columns."""
+    pairs = F.array(*[_pair(k, v) for k, v in crude_spread_columns()])
+    return legs.select(*columns, F.inline(pairs)).withColumnRenamed("v", out)
+
+
 def is_core_market(market: str = "market") -> Column:
     return F.col(market) == F.lit(CORE_MARKET)
 

@@ -111,3 +111,30 @@ def rejected_bulletin_files(workbook_cells: DataFrame) -> DataFrame:
     files = workbook_cells.select("file").distinct()
     named = column_names(price_sheet_cells(workbook_cells)).select("file").distinct()
     return files.join(named, "file", "left_anti")
+
+
+def audit_bulletin_files(workbook_cells: DataFrame, prices: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per edition: file, accepted (its price sheets name their columns),
+    n_prices, n_dates, first_date, last_date, and missing_members, the countries it
+    has no price of. ``prices`` are those of :func:`ingest_price_bulletin`, which
+    takes none from a rejected edition, as its cells have no names."""
+    found = prices.groupBy("file").agg(
+        F.count("*").alias("n_prices"),
+        F.countDistinct("obs_date").alias("n_dates"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.collect_set("cc").alias("found"),
+    )
+    rejected = rejected_bulletin_files(workbook_cells).withColumn("rejected", F.lit(True))
+    every = members.agg(F.sort_array(F.collect_set("cc")).alias("every"))
+    files = workbook_cells.select("file").distinct().join(rejected, "file", "left").join(found, "file", "left")
+    none = F.array().cast("array<string>")
+    return files.crossJoin(F.broadcast(every)).select(
+        "file",
+        F.col("rejected").isNull().alias("accepted"),
+        F.coalesce("n_prices", F.lit(0)).cast("long").alias("n_prices"),
+        F.coalesce("n_dates", F.lit(0)).cast("long").alias("n_dates"),
+        "first_date",
+        "last_date",
+        F.array_except("every", F.coalesce("found", none)).alias("missing_members"),
+    )
