@@ -3,9 +3,10 @@
 A published document is a header (``meta`` and the axis) plus one body entry
 per series, each entry holding a value array aligned position by position
 with the axis. Documents are written as JSON lines: the header line first,
-then one line per series, so writing and reading a document is spread over
-tasks and never passes the whole document through one task or the driver.
-Axes are bounded by their date span, so the header row is small.
+then one line per series and a closing line, so writing and reading a document
+is spread over tasks and never passes the whole document through one task or
+the driver. A document that was cut short lacks its closing line. Axes are
+bounded by their date span, so the header row is small.
 """
 
 from __future__ import annotations
@@ -21,6 +22,21 @@ from pyspark.sql import types as T
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
+# The place of the closing line, behind every series.
+LAST_ORD = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where data come from: who publishes them, under which terms, and which
+    series are used (a star stands for every market or area)."""
+
+    name: str
+    url: str
+    licence: str
+    series: tuple[str, ...]
+
+
 @dataclass
 class Document:
     """One published dataset: ``header`` has one row (document, axis_name,
@@ -49,12 +65,17 @@ def axis_array(axis: DataFrame, date_col: str) -> DataFrame:
     return axis.agg(F.array_sort(F.collect_list(F.date_format(date_col, "yyyy-MM-dd"))).alias("axis"))
 
 
-def meta_struct(generated: str, synthetic, sources, note: str | None = None, formulae: dict | None = None):
+def _source_struct(source: Source):
+    texts = [F.lit(getattr(source, name)).alias(name) for name in ("name", "url", "licence")]
+    return F.struct(*texts, F.array(*map(F.lit, source.series)).alias("series"))
+
+
+def meta_struct(generated, synthetic, sources, note: str | None = None, formulae: dict | None = None):
     """The provenance block of a document."""
     fields = [
         F.lit(generated).alias("generated"),
         F.lit(synthetic).cast("boolean").alias("synthetic"),
-        F.array(*[F.lit(s) for s in sources]).alias("sources"),
+        F.array(*map(_source_struct, sources)).alias("sources"),
     ]
     if formulae is not None:
         fields.append(F.struct(*[F.lit(v).alias(k) for k, v in formulae.items()]).alias("formulae"))
@@ -81,29 +102,29 @@ def make_body(name: str, packed: DataFrame, entry_cols, order_cols) -> DataFrame
     )
 
 
+def header_line(document, meta, axis_name=None, axis=None):
+    """The JSON text of a document's header."""
+    parts = {"document": document, "meta": meta, "axis_name": axis_name, "axis": axis}
+    fields = [c.alias(name) for name, c in parts.items() if c is not None]
+    return F.to_json(F.struct(F.lit("header").alias("kind"), *fields), JSON_OPTIONS)
+
+
 def document_lines(doc: Document) -> DataFrame:
     """JSON text lines of a document with their position: (document, ord, line).
-    The header has ord 0."""
+    The header has ord 0, the closing line LAST_ORD."""
     head = doc.header.select(
         "document",
         F.lit(0).alias("ord"),
-        F.to_json(
-            F.struct(
-                F.lit("header").alias("kind"),
-                F.col("document"),
-                F.col("meta"),
-                F.col("axis_name"),
-                F.col("axis"),
-            ),
-            JSON_OPTIONS,
-        ).alias("line"),
+        header_line(*map(F.col, ("document", "meta", "axis_name", "axis"))).alias("line"),
     )
     body = doc.body.select(
         "document",
         "ord",
         F.to_json(F.struct(F.lit("entry").alias("kind"), F.col("ord"), F.col("entry")), JSON_OPTIONS).alias("line"),
     )
-    return head.unionByName(body)
+    last = F.struct(F.lit("end").alias("kind"), F.lit(LAST_ORD).alias("ord"))
+    end = doc.header.select("document", F.lit(LAST_ORD).alias("ord"), F.to_json(last).alias("line"))
+    return head.unionByName(body).unionByName(end)
 
 
 def write_document(doc: Document, path: str) -> None:
@@ -111,7 +132,7 @@ def write_document(doc: Document, path: str) -> None:
     document_lines(doc).orderBy("ord").select("line").write.mode("overwrite").text(path)
 
 
-def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_document_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw lines of written documents with no schema, so a malformed document
     can still be diagnosed: (folder, json, text) with ``json`` a parsed variant
     (NULL when a line is not JSON). A document may have several files, so its
@@ -120,7 +141,9 @@ def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"), F.try_parse_json("value").alias("json"), F.col("value").alias("text"))
 
 
-HEADER_SCHEMA = "kind string, document string, meta struct<generated:string, synthetic:boolean, sources:array<string>, note:string>, axis_name string, axis array<string>"
+HEADER_SCHEMA = """kind string, document string, axis_name string, axis array<string>,
+    meta struct<generated:string, synthetic:boolean, note:string,
+        sources:array<struct<name:string, url:string, licence:string, series:array<string>>>>"""
 
 
 def parse_header(lines: DataFrame) -> DataFrame:
@@ -189,6 +212,12 @@ def guard_synthetic_publish(build_runs: DataFrame) -> DataFrame:
     )
 
 
+def store_build_meta(meta: DataFrame, path: str) -> DataFrame:
+    """Write the facts of each run into a folder of its own and read them back."""
+    meta.write.partitionBy("run_id").parquet(path)
+    return meta.sparkSession.read.schema(meta.schema).parquet(path).select(*meta.columns)
+
+
 class BuildMetaError(ValueError):
     """Raised when build settings are invalid (for example no min_week_obs)."""
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -147,18 +148,17 @@ def stored_build(spark: SparkSession, b: FuelBuild, stored: dict) -> FuelBuild:
     return sb
 
 
-def document_checks(spark: SparkSession, strict: bool, root: str) -> DataFrame:
-    """All checks of the documents stored below ``root`` as (check, key) rows.
-    ``strict`` is the setting of the build they belong to."""
-    lines = publish.read_document_lines(spark, _join(root, "*"))
+def document_checks(lines: DataFrame, strict: bool) -> DataFrame:
+    """All checks of stored documents (``publish.read_document_lines``) as (check, key)
+    rows. ``strict`` is the setting of the build they belong to."""
+    spark = lines.sparkSession
     headers = publish.parse_header(lines)
     names = spark.createDataFrame([(n,) for n in documents.DOCUMENT_NAMES], "key string")
     stored = lines.select(F.regexp_extract("folder", r"[^/]+$", 0).alias("key")).distinct()
-    synthetic, expected = F.col("meta.synthetic"), F.lit(not strict)
+    stamps = names.join(headers.select(F.col("document").alias("key"), "meta.synthetic"), "key", "left")
+    wrong = stamps.where(~F.col("synthetic").eqNullSafe(F.lit(not strict)))
     parts = [
-        headers.where((F.col("document") == documents.WEEKLY_MARGINS) & (synthetic != expected)).select(
-            F.lit("VP").alias("check"), F.col("document").alias("key")
-        ),
+        wrong.where((F.col("key") == documents.WEEKLY_MARGINS) & F.col("synthetic").isNotNull()).select(F.lit("VP").alias("check"), "key"),
         names.join(stored, "key", "left_anti").select(F.lit("V8").alias("check"), F.concat("key", F.lit(":missing")).alias("key")),
         quality.document_shape_check(lines).select("check", F.concat_ws(":", "document", "fault").alias("key")),
         quality.written_arrays_check(lines),
@@ -168,12 +168,28 @@ def document_checks(spark: SparkSession, strict: bool, root: str) -> DataFrame:
         quality.days_ascending_check(headers.where(F.col("document") == documents.DAILY_MARGINS)).select(
             "check", F.coalesce(F.col("position").cast("string"), F.lit("days")).alias("key")
         ),
-        headers.where(~synthetic.eqNullSafe(expected)).select(F.lit("V8b").alias("check"), F.col("document").alias("key")),
+        wrong.select(F.lit("V8b").alias("check"), "key"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_documents(b: FuelBuild, root: str) -> None:
+    """The five documents of a build, each in its own folder below ``root``."""
+    for doc in documents.all_documents(b):
+        publish.write_document(doc, _join(root, doc.name))
+
+
+def stored_lines(spark: SparkSession, root: str, replaced: dict[str, str] | None = None) -> DataFrame:
+    """Lines of the documents stored below ``root``; those named in ``replaced`` are
+    read from the folders given there."""
+    return publish.read_document_lines(spark, [(replaced or {}).get(n, _join(root, n)) for n in documents.DOCUMENT_NAMES])
+
+
+def document_check_report(lines: DataFrame, strict: bool) -> DataFrame:
+    """Every document check in order with its count: position, check, n_violations."""
+    order = tuple(c for c in quality.DOCUMENT_CHECK_ORDER if c != "VP")  # VP compares with the staging tables
+    report = quality.check_report(document_checks(lines, strict), order)
+    return report.select(F.col("seq").alias("position"), "check", "n_violations")
 
 
 def run_build(spark: SparkSession, data_dir: str, root: str, settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -204,9 +220,8 @@ def run_build(spark: SparkSession, data_dir: str, root: str, settings: BuildSett
         return checks_part.unionByName(not_built)
 
     candidate_root = _join(root, "candidate")
-    for doc in documents.all_documents(sb):
-        publish.write_document(doc, _join(candidate_root, doc.name))
-    doc_violations = document_checks(spark, settings.strict, candidate_root).groupBy("check").agg(F.count(F.lit(1)).alias("n"))
+    write_documents(sb, candidate_root)
+    doc_violations = document_checks(stored_lines(spark, candidate_root), settings.strict).groupBy("check").agg(F.count(F.lit(1)).alias("n"))
     doc_violations = doc_violations.collect()
     order = quality.DOCUMENT_CHECK_ORDER
     doc_rows = [("check", r["check"], "fail", r["n"], 50 + order.index(r["check"])) for r in doc_violations]
@@ -313,7 +328,7 @@ def reverify_build(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     published = _join(root, "published")
     if not _exists(spark, published):
         return report
-    violations = document_checks(spark, settings.strict, published)
+    violations = document_checks(publish.read_document_lines(spark, _join(published, "*")), settings.strict)
     first = len(quality.STAGING_CHECK_ORDER) + 1
     return quality.with_first_failure(
         report.drop("error").unionByName(quality.check_report(violations, quality.DOCUMENT_CHECK_ORDER, first))

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceseries.config import PUBLISHED_CURRENCIES
@@ -45,6 +45,43 @@ MARGIN_FORMULAE = {
     "gasoil_brent": "gasoil_usd_per_tonne / 7.45 - brent_usd_per_bbl",
 }
 
+# Who publishes the landed data, and under which terms.
+SPOT_FEED = publish.Source(
+    "EIA Open Data", "https://www.eia.gov/opendata/", "US Government work, public domain", ("SP.*.ULSD.D", "SP.*.BRENT.D", "SP.*.WTI.D")
+)
+NATIONAL_SURVEY = publish.Source(SPOT_FEED.name, SPOT_FEED.url, SPOT_FEED.licence, ("RT.AR000000.GASOLINE.W", "RT.AR000000.DIESEL.W"))
+AREA_SURVEYS = publish.Source(SPOT_FEED.name, SPOT_FEED.url, SPOT_FEED.licence, ("RT.*.GASOLINE.W", "RT.*.DIESEL.W"))
+MANUAL_GASOIL = publish.Source(
+    "ICE Low Sulphur Gasoil, kept by hand", "https://www.ice.com/products/34361119/Low-Sulphur-Gasoil-Futures",
+    "Not redistributable, supplied by the user", ("ICE gasoil settlement",),
+)
+PRICE_BULLETIN = publish.Source(
+    "EU Weekly Oil Bulletin", "https://energy.ec.europa.eu/data-and-analysis/weekly-oil-bulletin_en",
+    "European Commission open data (CC BY 4.0)", ("Euro-super 95", "Gas oil automobile"),
+)
+REFERENCE_RATES = publish.Source(
+    "ECB reference rates", "https://data.ecb.europa.eu/", "ECB open data, attribution required",
+    tuple(f"EXR.D.{currency}.EUR.SP00.A" for currency in PUBLISHED_CURRENCIES),
+)
+
+# The sources of each document.
+SOURCES = {
+    WEEKLY_MARGINS: (SPOT_FEED, MANUAL_GASOIL),
+    DAILY_MARGINS: (SPOT_FEED, MANUAL_GASOIL),
+    RETAIL_PRICES: (PRICE_BULLETIN, NATIONAL_SURVEY),
+    EXCHANGE_RATES: (REFERENCE_RATES,),
+    REGIONAL_PRICES: (AREA_SURVEYS,),
+}
+
+# The keys that name one series of each document.
+SERIES_KEYS = {
+    WEEKLY_MARGINS: ("market", "key"),
+    DAILY_MARGINS: ("market", "key"),
+    RETAIL_PRICES: ("cc", "fuel", "tax"),
+    EXCHANGE_RATES: ("currency",),
+    REGIONAL_PRICES: ("code", "fuel"),
+}
+
 # Empty arrays allowed, by name only: the gasoil leg is kept by hand and may
 # be absent.
 EMPTY_ALLOWED = {
@@ -59,8 +96,8 @@ def margin_series_defs(spark) -> DataFrame:
     )
 
 
-def _meta(build: FuelBuild, sources, formulae=None, note=None):
-    return publish.meta_struct(build.settings.generated, not build.settings.strict, sources, note, formulae)
+def _meta(build: FuelBuild, document: str, formulae=None, note=None):
+    return publish.meta_struct(build.settings.generated, not build.settings.strict, SOURCES[document], note, formulae)
 
 
 def packed_weekly_margins(build: FuelBuild) -> DataFrame:
@@ -104,7 +141,7 @@ def _margin_entries(build: FuelBuild, packed: DataFrame, with_of: bool) -> DataF
 def weekly_margins_document(build: FuelBuild) -> publish.Document:
     header = publish.make_header(
         WEEKLY_MARGINS, build.week_axis, "week_start", "weeks",
-        _meta(build, ["spot feed", "manual gasoil"], MARGIN_FORMULAE),
+        _meta(build, WEEKLY_MARGINS, MARGIN_FORMULAE),
     )
     body = _margin_entries(build, packed_weekly_margins(build), False).withColumn("document", F.lit(WEEKLY_MARGINS))
     return publish.Document(WEEKLY_MARGINS, header, body)
@@ -113,7 +150,7 @@ def weekly_margins_document(build: FuelBuild) -> publish.Document:
 def daily_margins_document(build: FuelBuild) -> publish.Document:
     header = publish.make_header(
         DAILY_MARGINS, build.day_axis, "obs_date", "days",
-        _meta(build, ["spot feed", "manual gasoil"], MARGIN_FORMULAE, "days are observation dates, not calendar days"),
+        _meta(build, DAILY_MARGINS, MARGIN_FORMULAE, "days are observation dates, not calendar days"),
     )
     body = _margin_entries(build, packed_daily_margins(build), True).withColumn("document", F.lit(DAILY_MARGINS))
     return publish.Document(DAILY_MARGINS, header, body)
@@ -122,7 +159,7 @@ def daily_margins_document(build: FuelBuild) -> publish.Document:
 def retail_document(build: FuelBuild) -> publish.Document:
     header = publish.make_header(
         RETAIL_PRICES, build.week_axis, "week_start", "weeks",
-        _meta(build, ["price bulletin", "retail survey"], None, "values in native currency per litre"),
+        _meta(build, RETAIL_PRICES, None, "values in native currency per litre"),
     )
     cols = ["cc", "label", "region", "focus", "fuel", "tax", "currency", "values"]
     body = publish.make_body(RETAIL_PRICES, packed_retail(build), [F.col(c) for c in cols], ["cc", "fuel", "tax"])
@@ -132,7 +169,7 @@ def retail_document(build: FuelBuild) -> publish.Document:
 def exchange_rates_document(build: FuelBuild) -> publish.Document:
     header = publish.make_header(
         EXCHANGE_RATES, build.week_axis, "week_start", "weeks",
-        _meta(build, ["reference rates"], None, "units of currency per 1 EUR, rate on or before each Monday"),
+        _meta(build, EXCHANGE_RATES, None, "units of currency per 1 EUR, rate on or before each Monday"),
     )
     packed = publish.pack_rates(build.exchange_rates_weekly, PUBLISHED_CURRENCIES)
     body = publish.make_body(EXCHANGE_RATES, packed, [F.col("currency"), F.col("rates")], ["currency"])
@@ -142,13 +179,29 @@ def exchange_rates_document(build: FuelBuild) -> publish.Document:
 def regional_document(build: FuelBuild) -> publish.Document:
     header = publish.make_header(
         REGIONAL_PRICES, build.week_axis, "week_start", "weeks",
-        _meta(build, ["area surveys"], None, "USD per litre"),
+        _meta(build, REGIONAL_PRICES, None, "USD per litre"),
     )
     cols = ["code", "label", "geo", "fuel", "currency", "values"]
     body = publish.make_body(REGIONAL_PRICES, packed_regional(build), [F.col(c) for c in cols], ["fuel", "code"])
     return publish.Document(REGIONAL_PRICES, header, body)
 
 
+def write_stamps(runs: DataFrame, path: str) -> None:
+    """The headers that the documents of every run get, without their axes, as one
+    folder per run and document. ``runs``: run_id, generated and strict."""
+    stamps = [
+        F.struct(F.lit(name).alias("document"), publish.header_line(F.lit(name), publish.meta_struct(F.col("generated"), ~F.col("strict"), sources)).alias("line"))
+        for name, sources in SOURCES.items()
+    ]
+    runs.select("run_id", F.inline(F.array(*stamps))).write.partitionBy("run_id", "document").text(path)
+
+
+def read_stamps(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`write_stamps` has stored: run_id, document, synthetic."""
+    header = F.from_json("value", publish.HEADER_SCHEMA)
+    return spark.read.text(path).select(F.col("run_id").cast("long").alias("run_id"), "document", header["meta"]["synthetic"].alias("synthetic"))
+
+
 def all_documents(build: FuelBuild) -> list[publish.Document]:
     return [
         weekly_margins_document(build),

@@ -321,9 +321,10 @@ def guard_synthetic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_build_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frozen run facts of every run that has valid settings (a run without
-    min_week_obs cannot be recorded)."""
+    min_week_obs cannot be recorded), as stored in a folder of each run."""
     runs = read_table(spark, data_dir, "build_runs")
-    return publish.build_meta_rows(runs.where(F.col("min_week_obs").isNotNull()))
+    meta = publish.build_meta_rows(runs.where(F.col("min_week_obs").isNotNull()))
+    return publish.store_build_meta(meta, fresh_dir(spark, "build-meta"))
 
 
 # -------------------------------------------------------------------- checks
@@ -395,7 +396,12 @@ def check_days_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_stamp_and_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.stamp_and_pairing_check(read_table(spark, data_dir, "build_runs"))
+    """Stamps of the documents of every run, read back from storage, that
+    contradict the run's stored settings."""
+    meta = record_build_meta(spark, data_dir)
+    root = fresh_dir(spark, "stamps")
+    documents.write_stamps(meta, root)
+    return quality.stamp_and_pairing_check(meta, documents.read_stamps(spark, root))
 
 
 def check_region_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,9 +426,25 @@ def check_document_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape faults of the five documents written to a fresh folder and read back."""
     b = _build(spark, data_dir)
     root = fresh_dir(spark, "documents")
-    for doc in documents.all_documents(b):
-        publish.write_document(doc, f"{root}/{doc.name}")
-    return quality.document_shape_check(publish.read_document_lines(spark, f"{root}/*"))
+    build.write_documents(b, root)
+    return quality.document_shape_check(build.stored_lines(spark, root))
+
+
+def staging_check_report_strict_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered staging checks of a synthetic build, which is spared the
+    freshness of its spot data."""
+    b = _build(spark, data_dir, DEFAULT_SETTINGS.with_(strict=False))
+    stored, sb = build.write_staging(b, fresh_dir(spark, "build"))
+    return quality.decided_report(sb, stored)
+
+
+def document_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check of the five documents of a build, counted on the written files."""
+    b = _build(spark, data_dir)
+    root = fresh_dir(spark, "build")
+    _, staged = build.write_staging(b, root)
+    build.write_documents(staged, f"{root}/documents")
+    return build.document_check_report(build.stored_lines(spark, f"{root}/documents"), b.settings.strict)
 
 
 # ------------------------------------------------------------ build and publish

@@ -7,6 +7,8 @@ build's error. Document checks run on the packed documents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ STAGING_CHECK_ORDER = (
     "V7", "V7b", "V13", "V14", "V15", "V16",
 )
 
+# Freshness of spot data, which a synthetic build doesn't have.
+STRICT_ONLY = ("V7", "V16")
+
 # Checks on the written documents, in the order they decide a build's error.
 DOCUMENT_CHECK_ORDER = ("VP", "V8", "V8b", "V9", "V10", "V11", "V11b", "V12", "V17", "V18a", "V18")
 
@@ -132,35 +137,39 @@ def schema_check(spark: SparkSession, tables: dict) -> DataFrame:
     return spark.createDataFrame(rows, "check string, object string, missing string")
 
 
-def staging_violation_keys(b: FuelBuild, tables: dict | None = None) -> DataFrame:
-    """All staging violations as (check, key) text rows, in one plan.
+def staging_violation_keys(b: FuelBuild, tables: dict | None = None, only: str | None = None) -> DataFrame:
+    """All staging violations as (check, key) text rows, in one plan, or those of
+    the check ``only``.
 
     V2a looks at the stored spot legs: landings repeat by design and are
     resolved before, so only a repeat that survived stops a build."""
     tables = tables or staging_tables(b)
-    meta = tables["build_meta"]
-    parts = [
-        schema_check(b.spark, tables).select("check", F.concat_ws(".", "object", "missing").alias("key")),
-        checks.check_not_empty(tables["week_calendar"], "V1b", "week axis").select("check", F.col("detail").alias("key")),
-        checks.check_not_empty(tables["day_axis"], "V1c", "day axis").select("check", F.col("detail").alias("key")),
-        meta.agg(F.count_if(F.col("min_week_obs").isNotNull() & F.col("built_on").isNotNull()).alias("n"))
-        .where(F.col("n") != 1)
-        .select(F.lit("V1d").alias("check"), F.concat(F.lit("settings rows: "), F.col("n").cast("string")).alias("key")),
-        week_axis_check(b).where(F.col("check") != "V1b").select("check", F.coalesce(_d("week_start"), F.col("detail")).alias("key")),
-        checks.check_spot_unique(tables["spot_daily"]).select("check", F.concat_ws("@", "series", _d("obs_date")).alias("key")),
-        survey_unique_check(b).select("check", F.col("key_text").alias("key")),
-        members_present_check(b).select("check", F.coalesce(F.col("cc"), F.lit("no rows")).alias("key")),
-        value_ranges_check(b).select("check", F.concat_ws("@", "key_text", _d("week_start")).alias("key")),
-        fx_grid_check(b).select("check", F.concat_ws("@", "currency", _d("week_start")).alias("key")),
-        freshness_check(b).select("check", F.coalesce(_d("last_date"), F.lit("none")).alias("key")),
-        leg_coverage_check(b).select("check", F.concat_ws("@", "market", "leg", _d("week_start")).alias("key")),
-        trailing_mean_check(b).select("check", F.concat_ws("@", "market", "series_key", _d("obs_date"), "kind").alias("key")),
-        day_axis_unique_check(b).select("check", _d("obs_date").alias("key")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def settings_faults() -> DataFrame:
+        complete = F.count_if(F.col("min_week_obs").isNotNull() & F.col("built_on").isNotNull()).alias("n")
+        return tables["build_meta"].agg(complete).where(F.col("n") != 1).select(
+            F.lit("V1d").alias("check"), F.concat(F.lit("settings rows: "), F.col("n").cast("string")).alias("key")
+        )
+
+    found = {
+        ("V1a",): lambda: (schema_check(b.spark, tables), F.concat_ws(".", "object", "missing")),
+        ("V1b",): lambda: (checks.check_not_empty(tables["week_calendar"], "V1b", "week axis"), F.col("detail")),
+        ("V1c",): lambda: (checks.check_not_empty(tables["day_axis"], "V1c", "day axis"), F.col("detail")),
+        ("V1d",): lambda: (settings_faults(), F.col("key")),
+        ("V1e", "V1"): lambda: (week_axis_check(b).where(F.col("check") != "V1b"), F.coalesce(_d("week_start"), F.col("detail"))),
+        ("V2a",): lambda: (checks.check_spot_unique(tables["spot_daily"]), F.concat_ws("@", "series", _d("obs_date"))),
+        ("V2b", "V2c"): lambda: (survey_unique_check(b), F.col("key_text")),
+        ("V3",): lambda: (members_present_check(b), F.coalesce(F.col("cc"), F.lit("no rows"))),
+        ("V4", "V5"): lambda: (value_ranges_check(b), F.concat_ws("@", "key_text", _d("week_start"))),
+        ("V6",): lambda: (fx_grid_check(b), F.concat_ws("@", "currency", _d("week_start"))),
+        ("V7", "V7b", "V16"): lambda: (freshness_check(b), F.coalesce(_d("last_date"), F.lit("none"))),
+        ("V13",): lambda: (leg_coverage_check(b), F.concat_ws("@", "market", "leg", _d("week_start"))),
+        ("V14",): lambda: (trailing_mean_check(b), F.concat_ws("@", "market", "series_key", _d("obs_date"), "kind")),
+        ("V15",): lambda: (day_axis_unique_check(b), _d("obs_date")),
+    }
+    parts = [find() for names, find in found.items() if only is None or only in names]
+    keys = reduce(DataFrame.unionByName, [rows.select("check", key.alias("key")) for rows, key in parts])
+    return keys if only is None else keys.where(F.col("check") == only)
 
 
 def check_report(violations: DataFrame, order: tuple[str, ...], first: int = 1) -> DataFrame:
@@ -193,6 +202,19 @@ def staging_check_report(b: FuelBuild, tables: dict | None = None) -> DataFrame:
     return with_first_failure(check_report(staging_violation_keys(b, tables), STAGING_CHECK_ORDER))
 
 
+def decided_report(b: FuelBuild, tables: dict) -> DataFrame:
+    """The staging check report in words: position, check, status ('passed', 'failed',
+    or 'skipped' for the checks a synthetic build is spared), n_violations (NULL where
+    skipped), and whether the check decides the build's error."""
+    report = staging_check_report(b, tables)
+    skipped = F.lit(not b.settings.strict) & F.col("check").isin(*STRICT_ONLY)
+    status = F.when(skipped, F.lit("skipped")).when(F.col("n_violations") > 0, F.lit("failed")).otherwise(F.lit("passed"))
+    return report.select(
+        F.col("seq").alias("position"), "check", status.alias("status"), F.when(~skipped, F.col("n_violations")).alias("n_violations"),
+        F.col("check").eqNullSafe(F.col("error")).alias("decides"),
+    )
+
+
 # ---------------------------------------------------------- document checks
 def aligned_arrays_check(b: FuelBuild) -> DataFrame:
     """V9 weekly margins, V10 retail, V11b regional, V17 daily margins: arrays
@@ -232,13 +254,13 @@ def rates_complete_check(b: FuelBuild) -> DataFrame:
     )
 
 
-# The array check of each document and the keys that name one of its series.
+# The array check of each document.
 WRITTEN_ARRAYS = {
-    documents.WEEKLY_MARGINS: ("V9", ("market", "key")),
-    documents.RETAIL_PRICES: ("V10", ("cc", "fuel", "tax")),
-    documents.EXCHANGE_RATES: ("V11", ("currency",)),
-    documents.REGIONAL_PRICES: ("V11b", ("code", "fuel")),
-    documents.DAILY_MARGINS: ("V17", ("market", "key")),
+    documents.WEEKLY_MARGINS: "V9",
+    documents.RETAIL_PRICES: "V10",
+    documents.EXCHANGE_RATES: "V11",
+    documents.REGIONAL_PRICES: "V11b",
+    documents.DAILY_MARGINS: "V17",
 }
 _ENTRY_SCHEMA = """kind string, entry struct<market:string, key:string, cc:string, fuel:string, tax:string,
     code:string, currency:string, values:array<double>, rates:array<double>>"""
@@ -254,7 +276,7 @@ def written_arrays_check(lines: DataFrame) -> DataFrame:
     entries = lines.select("folder", F.from_json("text", _ENTRY_SCHEMA).alias("e")).where("e.kind = 'entry'")
     series = entries.select("folder", "e.entry.*").join(F.broadcast(axes), "folder")
     out = None
-    for document, (check, keys) in WRITTEN_ARRAYS.items():
+    for document, check in WRITTEN_ARRAYS.items():
         array = F.col("rates" if document == documents.EXCHANGE_RATES else "values")
         right = F.size(array) == F.col("axis_n")
         if document == documents.EXCHANGE_RATES:
@@ -262,7 +284,7 @@ def written_arrays_check(lines: DataFrame) -> DataFrame:
         if document in documents.EMPTY_ALLOWED:
             right = right | ((F.size(array) == 0) & F.col("key").isin(*documents.EMPTY_ALLOWED[document]))
         bad = series.where((F.col("document") == document) & ~F.coalesce(right, F.lit(False)))
-        bad = bad.select(F.lit(check).alias("check"), F.concat_ws("|", *keys).alias("key"))
+        bad = bad.select(F.lit(check).alias("check"), F.concat_ws("|", *documents.SERIES_KEYS[document]).alias("key"))
         out = bad if out is None else out.unionByName(bad)
     return out
 
@@ -309,85 +331,71 @@ def weekly_headers(b: FuelBuild) -> DataFrame:
     return out
 
 
-def stamp_and_pairing_check(build_runs: DataFrame, document_names=documents.DOCUMENT_NAMES) -> DataFrame:
-    """V8b per run and document whose stamped ``synthetic`` is NULL or differs
-    from not strict; VP per run whose staging and weekly margins document
-    disagree. Runs that cannot be recorded (no min_week_obs) build nothing and
-    are skipped. Columns: check, run_id, document."""
-    spark = build_runs.sparkSession
-    meta = publish.build_meta_rows(build_runs.where(F.col("min_week_obs").isNotNull()))
-    names = spark.createDataFrame([(n,) for n in document_names], "document string")
-    stamped = meta.crossJoin(F.broadcast(names)).select(
-        "run_id", "document", "strict", publish.meta_struct("", ~F.col("strict"), []).getField("synthetic").alias("synthetic")
-    )
-    v8b = stamped.where(F.col("synthetic").isNull() | (F.col("synthetic") != ~F.col("strict"))).select(
-        F.lit("V8b").alias("check"), "run_id", "document"
+def stamp_and_pairing_check(meta: DataFrame, headers: DataFrame) -> DataFrame:
+    """V8b per run and document whose stored ``synthetic`` is NULL or differs from
+    not strict; VP per run whose settings and weekly margins document disagree, where
+    both can be read. ``meta``: run_id, strict; ``headers``: run_id, document,
+    synthetic. Columns: check, run_id, document."""
+    stamped = meta.select("run_id", (~F.col("strict")).alias("expected")).join(headers, "run_id")
+    wrong = stamped.where(~F.col("synthetic").eqNullSafe(F.col("expected")))
+    weekly = (F.col("document") == documents.WEEKLY_MARGINS) & F.col("synthetic").isNotNull() & F.col("expected").isNotNull()
+    return wrong.select(F.lit("V8b").alias("check"), "run_id", "document").unionByName(
+        wrong.where(weekly).select(F.lit("VP").alias("check"), "run_id", "document")
     )
-    staging = meta.select("run_id", (~F.col("strict")).alias("staging_synthetic"))
-    weekly = stamped.where(F.col("document") == documents.WEEKLY_MARGINS).select("run_id", "synthetic")
-    vp = staging.join(weekly, "run_id", "inner").where(
-        F.col("synthetic").isNotNull() & (F.col("synthetic") != F.col("staging_synthetic"))
-    ).select(F.lit("VP").alias("check"), "run_id", F.lit(documents.WEEKLY_MARGINS).alias("document"))
-    return v8b.unionByName(vp)
 
 
 def document_shape_check(lines: DataFrame) -> DataFrame:
     """V8 on documents read back as raw JSON lines (``publish.read_document_lines``).
 
-    Per document the first fault wins: no header, axis not an array, the
-    daily document carrying weeks, meta not an object, no entries, an entry
-    without its keys, a rate array that is not an array, synthetic not a
-    boolean. Columns: check, document, fault.
+    Per document the first fault wins: no header, a line that is not JSON, no closing
+    line or a gap between the series, an axis that is not an array, weeks in the daily
+    document, meta that is not an object, no series, a series without one of its keys,
+    no values, rates that are not arrays, a synthetic flag that is not a boolean.
+    Columns: check, document, fault.
     """
-    j = F.col("json")
-    kind = F.try_variant_get(j, "$.kind", "string")
-    doc = F.try_variant_get(j, "$.document", "string")
-    parsed = lines.select(
-        "folder",
-        kind.alias("kind"),
-        doc.alias("document"),
-        F.schema_of_variant(F.try_variant_get(j, "$.axis", "variant")).alias("axis_t"),
-        F.try_variant_get(j, "$.axis_name", "string").alias("axis_name"),
-        F.schema_of_variant(F.try_variant_get(j, "$.meta", "variant")).alias("meta_t"),
-        F.schema_of_variant(F.try_variant_get(j, "$.meta.synthetic", "variant")).alias("syn_t"),
-        F.try_variant_get(j, "$.entry", "variant").alias("entry"),
-        F.try_variant_get(j, "$.ord", "int").alias("ord"),
-    )
-    header = parsed.where(F.col("kind") == "header").select("folder", "document", "axis_t", "axis_name", "meta_t", "syn_t")
-    entries = parsed.where(F.col("kind") == "entry")
-    first_entry = entries.where(F.col("ord") == 1).select(
-        "folder",
-        F.schema_of_variant("entry").alias("entry_t"),
-        F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.values", "variant")).alias("values_t"),
-        F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.rates", "variant")).alias("rates_t"),
-    )
-    rate_files = header.where(F.col("document") == documents.EXCHANGE_RATES).select("folder")
-    bad_rates = (
-        entries.join(rate_files, "folder", "left_semi")
-        .where(
-            ~F.coalesce(
-                F.schema_of_variant(F.try_variant_get(F.col("entry"), "$.rates", "variant")).startswith("ARRAY"), F.lit(False)
-            )
-        )
-        .select("folder")
-        .distinct()
-        .withColumn("bad_rates", F.lit(True))
+
+    def part(path: str, kind: str = "variant"):
+        return F.try_variant_get("json", f"$.{path}", kind)
+
+    def is_a(path: str, kind: str):
+        return F.coalesce(F.schema_of_variant(part(path)).startswith(kind), F.lit(False))
+
+    kind = part("kind", "string")
+    is_header, is_series = kind == "header", kind == "entry"
+    keys = sorted({key for names in documents.SERIES_KEYS.values() for key in names})
+    found = lines.groupBy("folder").agg(
+        F.max(F.when(is_header, part("document", "string"))).alias("document"),
+        F.max(F.when(is_header, part("axis_name", "string"))).alias("axis_name"),
+        *[
+            F.coalesce(F.max(F.when(is_header, is_a(path, kind))), F.lit(False)).alias(name)
+            for name, path, kind in (("axis", "axis", "ARRAY"), ("meta", "meta", "OBJECT"), ("synthetic", "meta.synthetic", "BOOLEAN"))
+        ],
+        F.count_if(F.col("json").isNull()).alias("broken"),
+        F.count_if(kind == "end").alias("ends"),
+        F.count_if(is_series).alias("series"),
+        F.max(F.when(is_series, part("ord", "int"))).alias("last"),
+        F.count_if(is_series & is_a("entry.values", "ARRAY")).alias("values"),
+        F.count_if(is_series & is_a("entry.rates", "ARRAY")).alias("rates"),
+        *[F.count_if(is_series & part(f"entry.{key}", "string").isNotNull()).alias(f"with_{key}") for key in keys],
     )
-    counts = entries.groupBy("folder").agg(F.count(F.lit(1)).alias("n_entries"))
-    files = lines.select("folder").distinct()
-    j2 = files.join(header, "folder", "left").join(first_entry, "folder", "left").join(counts, "folder", "left").join(bad_rates, "folder", "left")
-    is_array = lambda c: F.coalesce(F.col(c).startswith("ARRAY"), F.lit(False))
+    keyless = F.lit(False)
+    for document, names in documents.SERIES_KEYS.items():
+        keyless = keyless | ((F.col("document") == document) & (F.least(*[F.col(f"with_{k}") for k in names], F.col("series")) < F.col("series")))
+    of_rates = F.col("document") == documents.EXCHANGE_RATES
     fault = (
         F.when(F.col("document").isNull(), F.lit("no header"))
-        .when(~is_array("axis_t"), F.lit("axis is not an array"))
+        .when(F.col("broken") > 0, F.lit("a line is not JSON"))
+        .when((F.col("ends") == 0) | (F.col("last") != F.col("series")), F.lit("cut short"))
+        .when(~F.col("axis"), F.lit("axis is not an array"))
         .when((F.col("document") == documents.DAILY_MARGINS) & (F.col("axis_name") == "weeks"), F.lit("daily document has weeks"))
-        .when(~F.coalesce(F.col("meta_t").startswith("OBJECT"), F.lit(False)), F.lit("meta is not an object"))
-        .when(F.coalesce(F.col("n_entries"), F.lit(0)) == 0, F.lit("no series"))
-        .when(F.col("values_t").isNull() & F.col("rates_t").isNull(), F.lit("first entry lacks its values"))
-        .when(F.coalesce(F.col("bad_rates"), F.lit(False)), F.lit("rates are not arrays"))
-        .when(F.coalesce(F.col("syn_t"), F.lit("")) != "BOOLEAN", F.lit("synthetic is not a boolean"))
+        .when(~F.col("meta"), F.lit("meta is not an object"))
+        .when(F.col("series") == 0, F.lit("no series"))
+        .when(keyless, F.lit("a series lacks its keys"))
+        .when(of_rates & (F.col("rates") < F.col("series")), F.lit("rates are not arrays"))
+        .when(~of_rates & (F.col("values") == 0), F.lit("series lack their values"))
+        .when(~F.col("synthetic"), F.lit("synthetic is not a boolean"))
     )
-    return j2.select(F.lit("V8").alias("check"), F.coalesce("document", "folder").alias("document"), fault.alias("fault")).where(
+    return found.select(F.lit("V8").alias("check"), F.coalesce("document", "folder").alias("document"), fault.alias("fault")).where(
         F.col("fault").isNotNull()
     )
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from priceseries.functions.columns import iso_date, parse_decimal, trimmed
+
 GASOIL_SCHEMA = T.StructType(
     [T.StructField("obs_date", T.DateType()), T.StructField("usd_per_tonne", T.DoubleType())]
 )
@@ -20,20 +23,23 @@ def ingest_manual_gasoil(gasoil_rows: DataFrame) -> DataFrame:
 
 
 def read_manual_gasoil_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The kept CSV (``obs_date,usd_per_tonne`` with ``#`` comments).
+    """The daily leg of the CSV file kept by hand: a header ``obs_date,usd_per_tonne``,
+    dates as YYYY-MM-DD, and lines of comment that start with ``#``.
 
-    A header-only file is a valid empty table; an absent file means no gasoil
-    data and yields an empty table too. Malformed rows fail the read.
+    Lines without a price give no row. An absent file, or one without data lines, is
+    an empty leg. A line with another number of fields, or with a date or a price that
+    can't be read, fails the job: a misread quote would pass as a missing one.
     """
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
-
+    text = T.StructType([T.StructField(name, T.StringType()) for name in GASOIL_SCHEMA.names])
     try:
-        raw = spark.read.csv(path, schema=GASOIL_SCHEMA, header=True, comment="#", mode="FAILFAST")
-        raw.schema  # resolves the path
-    except (AnalysisException, Py4JJavaError) as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            raw = spark.createDataFrame([], GASOIL_SCHEMA)
-        else:
+        raw = spark.read.csv(path, schema=text, header=True, comment="#", mode="FAILFAST", enforceSchema=False)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    return ingest_manual_gasoil(raw)
+        return spark.createDataFrame([], GASOIL_SCHEMA)
+    day, price = iso_date(trimmed("obs_date")), parse_decimal("usd_per_tonne")
+    unread = day.isNull() | (F.col("usd_per_tonne").isNotNull() & price.isNull())
+    line = F.concat_ws(",", "obs_date", "usd_per_tonne")
+    # In the filter, so that no later choice of columns can skip it.
+    kept = F.when(unread, F.raise_error(F.concat(F.lit("gasoil line cannot be read: "), line)).cast("boolean")).otherwise(price.isNotNull())
+    return raw.where(kept).select(day.alias("obs_date"), price.alias("usd_per_tonne"))

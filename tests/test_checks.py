@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from priceseries.config import DEFAULT_SETTINGS
-from priceseries.operators import checks
-from priceseries.plans import build
+from priceseries.operators import checks, publish
+from priceseries.plans import build, quality
 from priceseries.plans.fuel import FuelBuild
 
 D = dt.date
@@ -119,13 +119,11 @@ def test_thin_leg_trips_coverage_check(spark, data_root, tmp_path):
 
 
 def _document_faults(spark, tmp_path, docs: dict[str, list[str]]):
-    from priceseries.operators import publish
-    from priceseries.plans import quality
-
     for name, lines in docs.items():
         folder = tmp_path / name
         folder.mkdir(parents=True)
         (folder / "part-00000.txt").write_text("\n".join(lines) + "\n")
+        (folder / "part-00001.txt").write_text('{"kind":"end","ord":2147483647}\n')
     read = publish.read_document_lines(spark, f"{tmp_path}/*")
     return {r["document"]: r["fault"] for r in quality.document_shape_check(read).collect()}
 
@@ -138,7 +136,7 @@ def test_document_shape_faults(spark, tmp_path):
     ]
     retail = [
         '{"kind":"header","document":"retail_prices",' + meta + ',"axis_name":"weeks","axis":["2026-08-10"]}',
-        '{"kind":"entry","ord":1,"entry":{"cc":"SE","currency":"EUR","values":[1.7]}}',
+        '{"kind":"entry","ord":1,"entry":{"cc":"SE","fuel":"diesel","tax":"with","currency":"EUR","values":[1.7]}}',
     ]
     assert _document_faults(spark, tmp_path / "good", {"exchange_rates": good_rates, "retail_prices": retail}) == {}
     bad_rates = [good_rates[0], '{"kind":"entry","ord":1,"entry":{"currency":"USD","rates":"1.1"}}']
@@ -157,10 +155,40 @@ def test_document_shape_faults(spark, tmp_path):
     }
 
 
-def test_stored_arrays_are_held_against_the_stored_axis(spark, tmp_path):
-    from priceseries.operators import publish
-    from priceseries.plans import quality
+def test_cut_and_keyless_documents_are_faulty(spark, tmp_path):
+    header = '{"kind":"header","document":"%s","meta":{"synthetic":false},"axis_name":"weeks","axis":["2026-08-10"]}'
+    series = [f'{{"kind":"entry","ord":{k},"entry":{{"market":"{m}","key":"brent","values":[1.7]}}}}' for k, m in enumerate("ABC", 1)]
+    cases = {
+        "a line is not JSON": ("weekly_margins", series[:2] + [series[2][:-9]]),
+        "cut short": ("daily_margins", [series[0], series[2]]),
+        "a series lacks its keys": ("retail_prices", ['{"kind":"entry","ord":1,"entry":{"fuel":"diesel","tax":"with","values":[1.7]}}']),
+        "no series": ("regional_prices", []),
+        "meta is not an object": ("exchange_rates", ['{"kind":"entry","ord":1,"entry":{"currency":"USD","rates":[1.1]}}']),
+    }
+    docs = {name: [(header % name).replace('"weeks"', '"days"'), *lines] for name, lines in cases.values()}
+    docs["exchange_rates"][0] = docs["exchange_rates"][0].replace('"meta"', '"other"')
+    assert _document_faults(spark, tmp_path, docs) == {name: fault for fault, (name, _) in cases.items()}
+
+
+def test_a_document_without_its_end_was_cut(spark, tmp_path):
+    (tmp_path / "weekly_margins").mkdir()
+    header = '{"kind":"header","document":"weekly_margins","meta":{"synthetic":false},"axis":["2026-08-10"]}'
+    entry = '{"kind":"entry","ord":1,"entry":{"market":"A","key":"brent","values":[1.7]}}'
+    (tmp_path / "weekly_margins/part-0.txt").write_text(f"{header}\n{entry}\n")
+    (fault,) = quality.document_shape_check(publish.read_document_lines(spark, f"{tmp_path}/*")).collect()
+    assert fault["fault"] == "cut short"
+
+
+def test_a_wrong_stamp_is_found(spark):
+    meta = spark.createDataFrame([(1, True), (2, False)], "run_id long, strict boolean")
+    stamps = [(1, "weekly_margins", True), (1, "retail_prices", None), (2, "weekly_margins", True), (2, "retail_prices", False)]
+    found = quality.stamp_and_pairing_check(meta, spark.createDataFrame(stamps, "run_id long, document string, synthetic boolean"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("V8b", 1, "retail_prices"), ("V8b", 1, "weekly_margins"), ("V8b", 2, "retail_prices"), ("VP", 1, "weekly_margins"),
+    ]
+
 
+def test_stored_arrays_are_held_against_the_stored_axis(spark, tmp_path):
     def write(name, axis, entries, part=0):
         (tmp_path / name).mkdir(exist_ok=True)
         header = [f'{{"kind":"header","document":"{name}","axis":{axis}}}'] if axis else []

@@ -11,7 +11,11 @@ import re
 import zipfile
 from xml.sax.saxutils import escape
 
-from priceseries.sources import feed_files, workbook_files
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+from priceseries.sources import feed_files, gasoil, workbook_files
 from priceseries.sources.tables import read_table
 
 NUMBER = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
@@ -138,3 +142,27 @@ def test_rate_files_united_by_column_name(spark, data_root, tmp_path):
         return tuple("" if v is None else v for v in t)
 
     assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(want, key=key)
+
+
+def _gasoil(spark, folder, text):
+    (folder / "gasoil.csv").write_text(text)
+    return gasoil.read_manual_gasoil_csv(spark, str(folder / "gasoil.csv"))
+
+
+def test_gasoil_file_with_comments(spark, tmp_path):
+    text = "# kept by hand\nobs_date,usd_per_tonne\n2024-01-02,750.5\n# a holiday\n2024-01-03,\n2024-01-02,750.5\n2024-01-04,-1\n"
+    day = dt.date(2024, 1, 2)
+    assert sorted(map(tuple, _gasoil(spark, tmp_path, text).collect())) == [(day, 750.5), (day, 750.5), (dt.date(2024, 1, 4), -1.0)]
+
+
+def test_gasoil_file_without_data(spark, tmp_path):
+    assert gasoil.read_manual_gasoil_csv(spark, str(tmp_path / "absent.csv")).count() == 0
+    assert _gasoil(spark, tmp_path, "# nothing yet\nobs_date,usd_per_tonne\n").collect() == []
+    assert _gasoil(spark, tmp_path, "# only a comment\n").collect() == []
+
+
+@pytest.mark.parametrize("line", ["2024-02-31,700", "2024-01-05,n.a.", ",700", "2024-01-05", "2024-01-05,700,800", "5.1.2024,700"])
+def test_an_unreadable_gasoil_line_fails(spark, tmp_path, line):
+    read = _gasoil(spark, tmp_path, f"obs_date,usd_per_tonne\n2024-01-02,750.5\n{line}\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read.select("usd_per_tonne").collect()

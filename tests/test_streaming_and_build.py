@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceseries.config import DEFAULT_SETTINGS
-from priceseries.plans import build, jobs, quality
+from priceseries.operators import publish
+from priceseries.plans import build, documents, jobs, quality
 from priceseries.plans.fuel import FuelBuild
 from priceseries.sources import feeds
 from priceseries.sources.tables import TABLE_NAMES, read_table
@@ -97,6 +98,12 @@ def test_full_build_publishes_then_keeps_unchanged(spark, clean_dir, tmp_path):
     assert _files(root / "published") == published
     assert spark.read.parquet(f"{root}/staging/legs_weekly_observed").where("n_obs > 0").count() > 0
 
+    header = publish.parse_header(build.stored_lines(spark, str(root / "published"))).select("document", F.explode("meta.sources").alias("source"))
+    sources = {(r["document"], r["source"]["name"]): r["source"] for r in header.collect()}
+    assert {document for document, _ in sources} == set(documents.DOCUMENT_NAMES)
+    assert all(s["url"].startswith("https://") and s["licence"] and s["series"] for s in sources.values())
+    assert "EXR.D.SEK.EUR.SP00.A" in sources["exchange_rates", "ECB reference rates"]["series"]
+
     def failed():
         return {r["check"] for r in build.reverify_build(spark, clean_dir, str(root)).collect() if r["status"] == "fail"}
 
@@ -131,6 +138,23 @@ def test_reverify_uses_stored_settings(spark, data_root, tmp_path):
     assert [r["seq"] for r in report] == list(range(1, len(report) + 1))
 
 
+def test_run_facts_are_stored_for_each_run(spark, tmp_path):
+    runs = [(1, dt.date(2026, 8, 19), None, 3), (2, dt.date(2026, 8, 20), False, 2)]
+    meta = publish.build_meta_rows(spark.createDataFrame(runs, "run_id long, built_on date, strict boolean, min_week_obs int"))
+    assert sorted(map(tuple, publish.store_build_meta(meta, f"{tmp_path}/meta").collect())) == [
+        (1, dt.date(2026, 8, 19), True, 3, "2026-08-19"), (2, dt.date(2026, 8, 20), False, 2, "2026-08-20")
+    ]
+    assert spark.read.parquet(f"{tmp_path}/meta/run_id=2").first()["min_week_obs"] == 2
+
+
+def test_a_synthetic_build_is_spared_fresh_spot_data(spark, data_root):
+    report = jobs.staging_check_report_strict_off(spark, f"{data_root}/sf0.001").orderBy("position").collect()
+    assert [r["check"] for r in report] == list(quality.STAGING_CHECK_ORDER)
+    assert {r["check"]: r["n_violations"] for r in report if r["status"] == "skipped"} == {"V7": None, "V16": None}
+    failed = [r["check"] for r in report if r["status"] == "failed"]
+    assert [r["check"] for r in report if r["decides"]] == failed[:1]
+
+
 def test_registered_build_jobs_run(spark, data_root):
     for job in (jobs.reverify_build, jobs.publish_changed_datasets, jobs.write_published_documents):
         assert job(spark, f"{data_root}/sf0.001").count() > 0
