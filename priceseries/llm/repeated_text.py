@@ -38,7 +38,7 @@ from priceseries.session import fresh_dir
 
 LENGTH = 50
 GRAM = 20
-# Bytes whose suffixes are sorted together; the last anchor may exceed them.
+# Bytes of passages that are compared together; the last anchor may exceed them.
 _SORTED_BYTES = 500_000
 # Places of an anchor from which on its windows are gathered one by one. At most
 # 65535, which is as far as a batch counts.
@@ -186,6 +186,61 @@ def owned_windows(passages: list[bytes], ids: np.ndarray, length: int) -> np.nda
     return masks
 
 
+def shared_stretches(passages: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last window of every passage that another place repeats (0 and -1
+    if there is none), by their hashes. Few passages have any, and short ones."""
+    sizes = np.array([len(p) for p in passages])
+    starts = np.cumsum(sizes) - sizes
+    passage = np.repeat(np.arange(len(passages)), sizes - length + 1)
+    windows = sizes - length + 1
+    offset = np.arange(len(passage)) - np.repeat(np.cumsum(windows) - windows, windows)
+    hashes = gram_hashes(np.frombuffer(b"".join(passages), np.uint8), length)[starts[passage] + offset]
+    order = np.argsort(hashes)
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order[1:][equal]] = True
+    repeated[order[:-1][equal]] = True
+    first, last = np.zeros(len(passages), np.int64), np.full(len(passages), -1)
+    at = np.flatnonzero(repeated)
+    last[passage[at]] = offset[at]  # the highest place is written last
+    first[passage[at[::-1]]] = offset[at[::-1]]
+    return first, last
+
+
+def every_window(passages: list[bytes], length: int) -> np.ndarray:
+    """The bit masks of passages whose windows all belong to them."""
+    return (np.int64(1) << (np.array([len(p) for p in passages], np.int64) - length + 1)) - 1
+
+
+def passage_owners(passages: list[bytes], anchors: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """As :func:`owned_windows`, for passages in the order of their anchors and ids.
+
+    Only stretches that repeat are sorted, and of equal ones the first. All other
+    windows belong to their own document."""
+    masks = every_window(passages, length)
+    first, last = shared_stretches(passages, length)
+    stretches: dict[tuple[int, bytes], int] = {}
+    alike: dict[int, list[int]] = {}
+    for k in np.flatnonzero(last >= 0).tolist():
+        stretch = int(anchors[k]), passages[k][first[k] : last[k] + length]
+        alike.setdefault(stretches.setdefault(stretch, k), []).append(k)
+    if not alike:
+        return masks
+    leading = np.array(list(alike))
+    several = np.isin(anchors[leading], anchors[leading][1:][anchors[leading][1:] == anchors[leading][:-1]])
+    owned = {k: (1 << int(last[k] - first[k] + 1)) - 1 for k in leading.tolist()}
+    if several.any():
+        sorted_ones = leading[several]
+        texts = [passages[k][first[k] : last[k] + length] for k in sorted_ones.tolist()]
+        owned.update(zip(sorted_ones.tolist(), owned_windows(texts, ids[sorted_ones], length).tolist()))
+    for k, members in alike.items():
+        for j in members:
+            mine = owned[k] if ids[j] == ids[k] else 0
+            whole = (1 << int(last[j] - first[j] + 1)) - 1
+            masks[j] ^= (whole ^ mine) << int(first[j])
+    return masks
+
+
 def _digest(passage: bytes) -> int:
     return xxhash.xxh64_intdigest(passage) - (1 << 63)
 
@@ -246,7 +301,7 @@ def remove_repeats(
         bucket = bucket.sort_values(["anchor", "id"]).drop_duplicates(["anchor", "passage"], ignore_index=True)
         anchor, ids = bucket["anchor"].to_numpy(), bucket["id"].to_numpy()
         texts = bucket["passage"].to_list()
-        masks = np.array([(1 << (len(t) - length + 1)) - 1 for t in texts], np.int64)
+        masks = every_window(texts, length)
         starts = np.append(np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])), len(anchor))
         together: list[int] = []
         size = 0
@@ -255,9 +310,10 @@ def remove_repeats(
                 together += range(a, b)
                 size += sum(len(t) + 1 for t in texts[a:b])
             if together and (size >= _SORTED_BYTES or b == len(anchor)):
-                masks[together] = owned_windows([texts[k] for k in together], ids[together], length)
+                masks[together] = passage_owners([texts[k] for k in together], anchor[together], ids[together], length)
                 together, size = [], 0
-        return pd.DataFrame({"id": ids, "passage": [_digest(t) for t in texts], "mask": masks})[masks != 0]
+        owning = np.flatnonzero(masks)
+        return pd.DataFrame({"id": ids[owning], "passage": [_digest(texts[k]) for k in owning.tolist()], "mask": masks[owning]})
 
     owned = (
         gathered.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInPandas(own, "id long, passage long, mask long")
@@ -266,10 +322,12 @@ def remove_repeats(
     verdicts = shared.join(owned, "id", "left")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    def cut_texts(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([_cut(*row, common, length, gram) for row in zip(*batch)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
+    # Called so, a later filter on its result doesn't make Spark cut every text twice.
+    cut = cut_texts.asNondeterministic()
     return (
         texts.join(verdicts, "id", "left")
         .select("doc", cut("text", "hashes", "passages", "masks").alias("cut")).select("doc", "cut.*")
