@@ -20,14 +20,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceseries.llm.common import find_words
+from priceseries.llm.common import find_words, give_back_memory
 
 MAX_LENGTH = 4096
 END_ID = 2
 
 # Words are encoded once and looked up again; both bounds keep a worker's cache small.
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 _CACHED_LENGTH = 40
+# Words encoded at a time; an encoding takes far more room than its ids.
+_ENCODED_WORDS = 10_000
 # Marks that may follow a word.
 _MARKS = ".,;:!?)"
 # Characters of text split into words at a time.
@@ -48,8 +50,9 @@ def word_encoder(path: str) -> Callable[[list[str]], Iterator[bytes]]:
     known: dict[str, bytes] = {}
 
     def encode_words(words: list[str]) -> Iterator[bytes]:
-        for e in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield pack(f"<{len(e.ids)}I", *e.ids)
+        for start in range(0, len(words), _ENCODED_WORDS):
+            for e in tokenizer.encode_batch_fast(words[start : start + _ENCODED_WORDS], add_special_tokens=False):
+                yield pack(f"<{len(e.ids)}I", *e.ids)
 
     def learn(words: set[str]) -> None:
         """Add words to the known ones. Marks that follow a letter are tokens of
@@ -117,6 +120,7 @@ def pack_documents(
                         rows.append((batch["id"].iat[k], start, length, ids[4 * start : 4 * (start + length)], total))
                         start += length
                 yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens"])
+        give_back_memory()
 
     id_type = docs.schema[id].dataType.simpleString()
     pieces = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInPandas(

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceseries.llm.common import discard, stored, stored_at
+from priceseries.llm.common import discard, give_back_memory, stored, stored_at
 from priceseries.llm.suffix_order import suffix_order
 from priceseries.session import fresh_dir
 
@@ -40,6 +40,8 @@ LENGTH = 50
 GRAM = 20
 # Bytes of passages that are compared together; the last anchor may exceed them.
 _SORTED_BYTES = 500_000
+# Passages that a task holds before it hands them on.
+_HELD_PASSAGES = 50_000
 # Places of an anchor from which on its windows are gathered one by one. At most
 # 65535, which is as far as a batch counts.
 _COMMON = 4_000
@@ -128,6 +130,7 @@ def shared_anchors(texts: DataFrame, length: int, gram: int, buckets: int) -> Da
                 "known": [known[o].tobytes() for _, o in rows],
                 "places": [places[o].tobytes() for _, o in rows],
             })
+        give_back_memory()
 
     def answer(bucket: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(bucket["hashes"]), np.uint32)
@@ -279,19 +282,27 @@ def remove_repeats(
     shared = shared.drop("common")
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The text around shared anchors, once per batch with its smallest document."""
+        """The text around shared anchors, once for many documents with the smallest of them."""
+        smallest: dict[bytes, tuple[int, int]] = {}
+
+        def handed_on() -> pd.DataFrame:
+            anchors, ids = zip(*smallest.values()) if smallest else ((), ())
+            found = pd.DataFrame({"anchor": np.array(anchors, np.int64), "passage": list(smallest), "id": np.array(ids, np.int64)})
+            smallest.clear()
+            return found
+
         for batch in batches:
-            smallest: dict[bytes, tuple[int, int]] = {}
             for id, text, hashes in zip(batch["id"], batch["text"], batch["hashes"]):
+                if len(smallest) > _HELD_PASSAGES:
+                    yield handed_on()
                 data = _bytes_of(text)
                 for anchor, a, b in _stretches(data, hashes, common, length, gram):
                     passage = data[a : b + length]
                     seen = smallest.get(passage)
                     if seen is None or id < seen[1]:
                         smallest[passage] = (anchor, id)
-            yield pd.DataFrame(
-                [(anchor, passage, id) for passage, (anchor, id) in smallest.items()], columns=["anchor", "passage", "id"]
-            )
+        yield handed_on()
+        give_back_memory()
 
     # Both joins with the texts have the same columns, so the texts are shuffled once.
     gathered = texts.join(shared, "id").mapInPandas(passages, "anchor long, passage binary, id long")
@@ -325,6 +336,7 @@ def remove_repeats(
     def cut_texts(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([_cut(*row, common, length, gram) for row in zip(*batch)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        give_back_memory()
 
     # Called so, a later filter on its result doesn't make Spark cut every text twice.
     cut = cut_texts.asNondeterministic()
