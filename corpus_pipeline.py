@@ -5,9 +5,10 @@ predecessor left and the data folder; all but the last return documents with the
 columns they came with. ``run`` applies them to the ``documents`` table and
 stores every step, so that a lost executor repeats one step at most.
 
-Defined cases: rows that repeat a document id are kept or removed together, but
-of those with the same text only one stays; null texts fail the quality rules;
-an empty table passes through as an empty one.
+Defined cases: of rows that repeat a document id and its text only one stays; of
+other rows that repeat an id each is judged by its own text, and near copies stay
+or go together; null texts fail the quality rules; an empty table passes through as
+an empty one.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ def _with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality.judge_quality(docs.select("doc_id", "text"))
-    return _only(docs, judged.where("kept").select(F.col("doc.doc_id").alias("kept_id")))
+    # Documents stay with their verdicts, so no text is shuffled to meet them.
+    judged = quality.judge_quality(docs.withColumn("judged_text", F.col("text")), "judged_text")
+    return judged.where("kept").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
