@@ -25,8 +25,9 @@ from priceseries.llm.common import find_words, give_back_memory
 MAX_LENGTH = 4096
 END_ID = 2
 
-# Words are encoded once and looked up again; both bounds keep a worker's cache small.
-_CACHED_WORDS = 200_000
+# Words are encoded once and looked up again. A worker holds this many, about 300 bytes
+# each; with fewer, words that were dropped are encoded again.
+CACHED_WORDS = 1_000_000
 _CACHED_LENGTH = 40
 # Words encoded at a time; an encoding takes far more room than its ids.
 _ENCODED_WORDS = 10_000
@@ -37,7 +38,7 @@ _CHUNK_CHARS = 2_000_000
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> Callable[[list[str]], Iterator[bytes]]:
+def word_encoder(path: str, cached_words: int = CACHED_WORDS) -> Callable[[list[str]], Iterator[bytes]]:
     """A function from texts to their token ids as little-endian 32-bit integers.
 
     For vocabularies whose pre-tokenizer drops white space, so that a text's
@@ -66,7 +67,7 @@ def word_encoder(path: str) -> Callable[[list[str]], Iterator[bytes]]:
     def encode(texts: list[str]) -> Iterator[bytes]:
         # str.split also splits at four control characters that are no white space to the tokenizer.
         split = [find_words(t) if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-        if len(known) > _CACHED_WORDS:
+        if len(known) > cached_words:
             known.clear()
         new = set().union(*split).difference(known)
         learn(new)
@@ -101,7 +102,13 @@ def _chunks(texts: pd.Series) -> Iterator[tuple[int, list[str]]]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text", end_id: int = END_ID, longest: int = MAX_LENGTH
+    docs: DataFrame,
+    tokenizer: str,
+    id: str = "doc_id",
+    text: str = "text",
+    end_id: int = END_ID,
+    longest: int = MAX_LENGTH,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """One row per piece: the document's id, ``start`` in its ids, ``length``,
     ``ids`` (binary, little-endian unsigned 32-bit), ``doc_tokens``,
@@ -109,7 +116,7 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_encoder(tokenizer)
+        encode = word_encoder(tokenizer, cached_words)
         for batch in batches:
             for first, texts in _chunks(batch["text"]):
                 rows = []
