@@ -64,7 +64,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token sequences whose lengths are powers of two."""
-    return packing.pack_documents(docs, vocabulary("word_bpe_49k.json"))
+    # The workers have served other stages before and share an executor's memory with them.
+    return packing.pack_documents(docs, vocabulary("word_bpe_49k.json"), cached_words=200_000)
 
 
 STAGES = [
