@@ -30,7 +30,7 @@ END_ID = 2
 CACHED_WORDS = 1_000_000
 _CACHED_LENGTH = 40
 # Words encoded at a time; an encoding takes far more room than its ids.
-_ENCODED_WORDS = 10_000
+_ENCODED_WORDS = 100_000
 # Marks that may follow a word.
 _MARKS = ".,;:!?)"
 # Characters of text split into words at a time.
