@@ -79,4 +79,5 @@ def count_tokens(docs: DataFrame, model: str, cache: str, id: str = "doc_id", te
         content_digest(F.col(text)).alias("content"),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
     )
-    return sized.join(known(), "content").select(F.col("id").alias(id), "n_bytes", "n_tokens")
+    # Two writers may have stored the same counts.
+    return sized.join(known().dropDuplicates(["content"]), "content").select(F.col("id").alias(id), "n_bytes", "n_tokens")

@@ -73,3 +73,11 @@ def test_counting_an_empty_table_leaves_the_cache_empty(make_docs, tokenizer_dir
     cache = str(tmp_path / "empty")
     assert token_counts.count_tokens(make_docs([]), os.path.join(tokenizer_dir, "piece_bpe_32k.model"), cache).count() == 0
     assert spark.read.parquet(cache).count() == 0
+
+
+def test_counts_stored_by_two_writers_count_once(make_docs, tokenizer_dir, tmp_path, spark):
+    cache, docs = str(tmp_path / "shared"), make_docs([(1, "one text"), (2, "one text"), (3, None)])
+    model = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    once = sorted(token_counts.count_tokens(docs, model, cache).collect())
+    spark.createDataFrame(spark.read.parquet(cache).collect(), token_counts.CACHE_SCHEMA).write.mode("append").parquet(cache)
+    assert sorted(token_counts.count_tokens(docs, model, cache).collect()) == once and len(once) == 3
