@@ -151,3 +151,31 @@ def test_names_of_subjects_are_not_chrome():
         '<div id="comments">Nice</div><div class="comments-area">Too</div>'
     )
     assert html_text.main_text(page) == "Impact Others did. A caption. Costs. End."
+
+
+def test_short_blocks_around_insets_stay():
+    story = "A long story about prices and harbours. " * 4
+    story = story.strip()
+    for inset in ("<aside>Facts</aside>", "<form>Search</form>", "<div class='ad'>Buy</div>", "<div class='legal-notice'>Terms apply.</div>"):
+        assert html_text.main_text(f"<body><h1>Title</h1>{inset}<p>{story}</p>{inset}<p>Short.</p></body>") == f"Title {story} Short."
+    assert html_text.main_text(f"<body><h1>Title</h1><nav><a href=x>Part 1</a></nav><p>{story}</p></body>") == f"Title {story}"
+
+
+def test_site_headers_notices_and_reader_comments_are_dropped():
+    story = "A long story about prices and harbours. " * 4
+    story = story.strip()
+    talk = "I read this twice and still think that the harbour is the better place to buy, whatever the prices say."
+    for name in ('class="site-header"', 'id="header"', 'class="siteHeader"', 'class="legal-notice"', 'class="user-comments"', 'id="comments"'):
+        assert html_text.main_text(f"<body><div {name}><p>{talk}</p></div><article><p>{story}</p></article></body>") == story
+        assert html_text.main_text(f"<body><div {name}><p>{talk}</p></div><div><p>{story}</p></div></body>") == story
+    for comments in (f'<div id="comments">{talk}</div>', f'<section class="reader-comments"><p>{talk}</p></section>'):
+        assert html_text.main_text(f"<article><p>{story}</p>{comments}</article>") == story
+    titled = f'<div class="page-header"><h1>Title</h1></div><p>{story}</p>'
+    assert html_text.main_text(titled) == f"Title {story}"
+
+
+def test_text_lengths_choose_the_main_text():
+    story = "A long story about prices and harbours. " * 4
+    story = story.strip()
+    links = "".join(f"<li><a href='/{k}'>Another story, number {k}, with a long name</a></li>" for k in range(9))
+    assert html_text.main_text(f"<body><ul>{links}</ul><div><h2>Title</h2><p>{story}</p></div><ul>{links}</ul><div>Imprint</div></body>") == f"Title {story}"
