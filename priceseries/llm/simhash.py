@@ -35,6 +35,8 @@ SHINGLE_WORDS = 3
 HASH_SEED = 42
 # Fingerprints in one tree.
 TREE_SIZE = 1000
+# A fingerprint is common if more than one in so many documents has it.
+COMMON_SHARE = 1000
 
 
 def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
@@ -209,7 +211,15 @@ def near_duplicates(
     """One row per document: its id, ``bits`` (fingerprint) and ``component``,
     the smallest id that links lead to."""
     hashed = stored(docs.select(F.col(id).alias("id"), _fingerprints(width)(F.col(text)).alias("bits")), "fingerprints")
-    distinct = hashed.groupBy("bits").agg(F.min("id").cast("long").alias("node"))
+    distinct = hashed.groupBy("bits").agg(F.min("id").cast("long").alias("node"), F.count("*").alias("copies"))
+    distinct = stored(distinct, "distinct-fingerprints")
     components = connected_components(shard_links(distinct.where("node is not null"), max_bits))
-    nodes = distinct.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component"))
-    return hashed.join(nodes, "bits").select(F.col("id").alias(id), "bits", "component")
+    nodes = distinct.join(components, "node", "left").select("bits", "copies", F.coalesce("component", "node").alias("component"))
+    # A fingerprint of many copies would be one task of the join. Those that hold over a
+    # thousandth of all documents are fewer than a thousand, so they are broadcast.
+    least = distinct.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0] // COMMON_SHARE
+    common = stored(nodes.where(F.col("copies") > least), "common-fingerprints")
+    marked = hashed.join(F.broadcast(common.select("bits", "component", F.lit(True).alias("common"))), "bits", "left")
+    rest = marked.where("common is null").select("id", "bits").join(nodes.where(F.col("copies") <= least), "bits")
+    columns = [F.col("id").alias(id), "bits", "component"]
+    return marked.where("common").select(*columns).unionAll(rest.select(*columns))

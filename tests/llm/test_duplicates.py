@@ -141,5 +141,13 @@ def test_long_chain_is_one_component(spark):
     assert {r["component"] for r in simhash.connected_components(links).collect()} == {0}
 
 
+def test_common_and_rare_fingerprints_keep_every_row(make_docs, monkeypatch):
+    monkeypatch.setattr(simhash, "COMMON_SHARE", 3)
+    rows = [(k, "the same words in many documents" if k % 2 else f"text {k} of its own, unlike the rest") for k in range(20)]
+    got = simhash.near_duplicates(make_docs(rows)).select("doc_id", "component").collect()
+    components = plain_components({plain_fingerprint(t): [i for i, u in rows if u == t] for _, t in rows}, simhash.MAX_BITS)
+    assert sorted(map(tuple, got)) == [(i, components[plain_fingerprint(t)]) for i, t in rows]
+
+
 def test_near_duplicates_of_an_empty_table(make_docs):
     assert simhash.near_duplicates(make_docs([])).count() == 0
