@@ -3,7 +3,8 @@
 Every tree halves a bounded sample of the vectors again and again along random
 directions. A query walks all trees through one shared priority queue, nearest
 split first, until it has seen as many leaves as the sample needed to find its
-true neighbours. All vectors of those leaves are then ranked by exact cosine.
+true neighbours. All vectors of those leaves are then ranked by exact cosine, in
+blocks of vectors and queries, so that no leaf is the work of one task.
 
 Equal vectors are one entry with their smallest ids, of which no query can need
 more than its number of neighbours and one.
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 10_000
 TREES = 4
-LEAF_ROWS = 100
+# Sample rows in a leaf: with small leaves a search leaves out more of what is far.
+LEAF_ROWS = 25
 # Share of the sample's true neighbours that the searched leaves must hold.
-SAMPLE_RECALL = 0.97
+SAMPLE_RECALL = 0.94
 _PROBES = 200
-# Vectors of one leaf compared in one step.
+# Vectors, and queries, of one leaf that meet in one task.
 _BLOCK_ROWS = 4096
 
 
@@ -65,17 +67,17 @@ class ProjectionForest:
         return np.stack(found, axis=1)
 
     def search(self, vector: np.ndarray, limit: int | None = None) -> list[int]:
-        """Leaves in the order of the shared queue: by the farthest wrong side
-        of a split that the way to them takes."""
+        """Leaves in the order of the shared queue: by the squared distances to
+        the splits that the way to them takes on the wrong side, summed."""
         margins = self.directions @ vector - self.splits
         queue = [(0.0, tree, 0) for tree in range(len(margins))]
         found: list[int] = []
         while queue and len(found) < (limit or self.searched_leaves):
-            worst, tree, node = heapq.heappop(queue)
+            far, tree, node = heapq.heappop(queue)
             while node < self.leaves - 1:
                 margin = margins[tree, node]
                 near = 2 * node + 1 + (margin > 0)
-                heapq.heappush(queue, (max(worst, abs(margin)), tree, 4 * node + 3 - near))
+                heapq.heappush(queue, (far + margin * margin, tree, 4 * node + 3 - near))
                 node = near
             found.append(tree * self.leaves + node - (self.leaves - 1))
         return found
@@ -100,6 +102,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _block(ids: pd.Series, blocks: int) -> np.ndarray:
+    """One of ``blocks`` for each id, whatever the ids have in common."""
+    return (pd.util.hash_array(ids.to_numpy(np.int64)) % np.uint64(blocks)).astype(np.int64)
+
+
 def _matrix(vectors: pd.Series) -> np.ndarray:
     """Unit vectors as rows, in double precision."""
     rows = np.stack(vectors.to_list()).astype(float)
@@ -114,7 +121,8 @@ def nearest_neighbours(
     rows = vectors.where(usable(F.col(vector))).select(
         F.col(id).alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query")
     )
-    size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("count"), F.count_if("query").alias("queries"))
+    size = sizes.orderBy(F.desc("count"), "size").first()
     result = "query_id long, rank int, id long, score double"
     if size is None:
         return vectors.sparkSession.createDataFrame([], result).withColumnRenamed("id", id)
@@ -128,23 +136,25 @@ def nearest_neighbours(
     sample = _matrix(rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"])
     forest = ProjectionForest(sample)
     forest.fit_search(sample, k)
-    # Parts of a leaf, so that none grows with the corpus.
-    parts = 1 + size["count"] // (forest.leaves * _BLOCK_ROWS)
+    # A leaf is a grid of blocks: each of its vectors goes to a row of them, each query to a column.
+    across = 1 + size["count"] // (forest.leaves * _BLOCK_ROWS)
+    down = 1 + size["queries"] * forest.searched_leaves // (TREES * forest.leaves * _BLOCK_ROWS)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                leaves = forest.leaves_of(_matrix(batch["vector"]))
-                part = batch["ids"].str[0].to_numpy() % parts
-                yield batch.assign(leaf=list(leaves * parts + part[:, None])).explode("leaf")[["leaf", "query_id", "ids", "vector"]]
+                first = forest.leaves_of(_matrix(batch["vector"])) * across + _block(batch["ids"].str[0], across)[:, None]
+                blocks = (first[:, :, None] * down + np.arange(down)).reshape(len(batch), -1)
+                yield batch.assign(leaf=list(blocks)).explode("leaf")[["leaf", "query_id", "ids", "vector"]]
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 100):
                 some = batch.iloc[start : start + 100]
-                leaves = [forest.search(v) for v in _matrix(some["vector"])]
-                leaves = [[leaf * parts + part for leaf in found for part in range(parts)] for found in leaves]
-                yield some.assign(leaf=leaves).explode("leaf")[["leaf", "query_id", "ids", "vector"]]
+                leaves = np.array([forest.search(v) for v in _matrix(some["vector"])])
+                blocks = (leaves[:, :, None] * across + np.arange(across)).reshape(len(some), -1)
+                blocks = blocks * down + _block(some["query_id"], down)[:, None]
+                yield some.assign(leaf=list(blocks)).explode("leaf")[["leaf", "query_id", "ids", "vector"]]
 
     kind = rows.schema["vector"].dataType.simpleString()
     placed = f"leaf long, query_id long, ids array<long>, vector {kind}"

@@ -52,6 +52,15 @@ def test_recall_against_brute_force(spark):
         assert abs(r["score"] - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-12
 
 
+def test_blocks_of_a_leaf_find_the_same_neighbours(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    table = spark.createDataFrame([(k, v, 0, 0) for k, v in enumerate(rng.standard_normal((900, 8)).tolist())], VECTORS)
+    whole = sorted(nearest.nearest_neighbours(table, F.col("vec_id") % 5 == 0).collect())
+    monkeypatch.setattr(nearest, "_BLOCK_ROWS", 7)
+    blocks = sorted(nearest.nearest_neighbours(table, F.col("vec_id") % 5 == 0).collect())
+    assert [r[:3] for r in blocks] == [r[:3] for r in whole]
+
+
 def targets_by_bisection(sizes, weights, epochs):
     """The water level at which the capped shares use the whole corpus."""
     low, high = 0.0, 1e12
