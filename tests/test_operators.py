@@ -296,3 +296,25 @@ def test_means_of_very_large_values(spark):
     df = spark.createDataFrame([(1, 1e21), (1, 3e21), (2, 0.1), (2, 0.2)], "k int, v double")
     means = {r["k"]: r["m"] for r in df.groupBy("k").agg(exact_mean("v").alias("m")).collect()}
     assert means == {1: 2e21, 2: 0.15}
+
+
+def test_aligned_series_keep_gaps_and_repeats(spark):
+    points = spark.sql("SELECT * FROM VALUES ('a', DATE'2026-01-05', 1.0), ('a', DATE'2026-01-05', 2.0), ('a', DATE'2026-01-06', 3.0), ('x', DATE'2026-01-05', 4.0) t(s, d, v)")
+    axis = spark.sql("SELECT * FROM VALUES (DATE'2026-01-05'), (DATE'2026-01-12') t(d)")
+    series = spark.sql("SELECT * FROM VALUES ('a'), ('b') t(s)")
+    aligned = ts.align_to_axis(points, axis, series, ["s"], "d")
+    assert sorted(((r.s, r.d.day, r.v) for r in aligned.collect()), key=str) == [
+        ("a", 12, None), ("a", 5, 1.0), ("a", 5, 2.0), ("b", 12, None), ("b", 5, None)
+    ]
+
+
+def test_the_grid_of_series_and_dates_is_not_broadcast(spark):
+    """Only values are asked for, so a planner may turn the sides of a join round."""
+    axis = spark.sql("SELECT explode(sequence(DATE'2022-01-03', DATE'2026-01-05', INTERVAL 7 DAYS)) AS d")
+    series = spark.range(2000).select(F.col("id").alias("s"))
+    points = spark.range(10**7).select(F.col("id").alias("s"), F.lit(dt.date(2026, 1, 5)).alias("d"), F.lit(1.0).alias("v"))
+    aligned = ts.align_to_axis(points, axis, series, ["s"], "d").where("v IS NOT NULL")
+    plan = aligned._jdf.queryExecution().sparkPlan().toString().splitlines()
+    crosses = [line.index("BroadcastNestedLoopJoin") for line in plan if "BroadcastNestedLoopJoin" in line]
+    joins = [line.index("BroadcastHashJoin") for line in plan if "BroadcastHashJoin" in line and "LeftSemi" not in line]
+    assert crosses and all(cross < join for cross in crosses for join in joins)
