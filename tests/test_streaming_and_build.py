@@ -30,6 +30,20 @@ def test_batch_merges_equal_batch_ingest(spark, data_root, tmp_path):
     assert frame_difference(_sorted(merged), _sorted(feeds.ingest_feed_observations(rows))) is None
 
 
+def test_merging_more_batches_takes_no_more_jobs(spark, tmp_path):
+    # Made-up rows: each of 40 batches restates one observation.
+    rows = spark.range(40).selectExpr(
+        "'S' AS series", "'2026-01-05' AS period", "string(id) AS value", "'u' AS units", "'spot' AS feed",
+        "id AS batch_id", "1 AS page_no", "timestamp_seconds(1767600000 + id) AS landed_at",
+    )
+    spark.sparkContext.setJobGroup("merges", "merges of 20 batches")
+    current = so.upsert_in_batches(spark, rows, str(tmp_path / "many"))
+    spark.sparkContext.setJobGroup("others", "")
+    assert [(r["value"], r["batch_id"], r["n_rows"]) for r in current.collect()] == [(39.0, 39, 40)]
+    assert len(list((tmp_path / "many/deltas").glob("merge-*/_SUCCESS"))) == 20
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("merges")) < 20
+
+
 def test_merging_a_batch_twice_only_counts_it_twice(spark, data_root, tmp_path):
     rows = read_table(spark, f"{data_root}/odd", "feed_rows")
     batch = rows.agg(F.max("batch_id")).first()[0]
