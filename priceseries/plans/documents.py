@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from priceseries.config import PUBLISHED_CURRENCIES
 from priceseries.operators import publish
 from priceseries.operators import timeseries as ts
-from priceseries.plans.fuel import FuelBuild
+from priceseries.plans.fuel import FuelBuild, store_once
 
 WEEKLY_MARGINS = "weekly_margins"
 DAILY_MARGINS = "daily_margins"
@@ -138,31 +138,31 @@ def _margin_entries(build: FuelBuild, packed: DataFrame, with_of: bool) -> DataF
     )
 
 
-def weekly_margins_document(build: FuelBuild) -> publish.Document:
+def weekly_margins_document(build: FuelBuild, packed: DataFrame | None = None) -> publish.Document:
     header = publish.make_header(
         WEEKLY_MARGINS, build.week_axis, "week_start", "weeks",
         _meta(build, WEEKLY_MARGINS, MARGIN_FORMULAE),
     )
-    body = _margin_entries(build, packed_weekly_margins(build), False).withColumn("document", F.lit(WEEKLY_MARGINS))
+    body = _margin_entries(build, packed or packed_weekly_margins(build), False).withColumn("document", F.lit(WEEKLY_MARGINS))
     return publish.Document(WEEKLY_MARGINS, header, body)
 
 
-def daily_margins_document(build: FuelBuild) -> publish.Document:
+def daily_margins_document(build: FuelBuild, packed: DataFrame | None = None) -> publish.Document:
     header = publish.make_header(
         DAILY_MARGINS, build.day_axis, "obs_date", "days",
         _meta(build, DAILY_MARGINS, MARGIN_FORMULAE, "days are observation dates, not calendar days"),
     )
-    body = _margin_entries(build, packed_daily_margins(build), True).withColumn("document", F.lit(DAILY_MARGINS))
+    body = _margin_entries(build, packed or packed_daily_margins(build), True).withColumn("document", F.lit(DAILY_MARGINS))
     return publish.Document(DAILY_MARGINS, header, body)
 
 
-def retail_document(build: FuelBuild) -> publish.Document:
+def retail_document(build: FuelBuild, packed: DataFrame | None = None) -> publish.Document:
     header = publish.make_header(
         RETAIL_PRICES, build.week_axis, "week_start", "weeks",
         _meta(build, RETAIL_PRICES, None, "values in native currency per litre"),
     )
     cols = ["cc", "label", "region", "focus", "fuel", "tax", "currency", "values"]
-    body = publish.make_body(RETAIL_PRICES, packed_retail(build), [F.col(c) for c in cols], ["cc", "fuel", "tax"])
+    body = publish.make_body(RETAIL_PRICES, packed or packed_retail(build), [F.col(c) for c in cols], ["cc", "fuel", "tax"])
     return publish.Document(RETAIL_PRICES, header, body)
 
 
@@ -176,13 +176,13 @@ def exchange_rates_document(build: FuelBuild) -> publish.Document:
     return publish.Document(EXCHANGE_RATES, header, body)
 
 
-def regional_document(build: FuelBuild) -> publish.Document:
+def regional_document(build: FuelBuild, packed: DataFrame | None = None) -> publish.Document:
     header = publish.make_header(
         REGIONAL_PRICES, build.week_axis, "week_start", "weeks",
         _meta(build, REGIONAL_PRICES, None, "USD per litre"),
     )
     cols = ["code", "label", "geo", "fuel", "currency", "values"]
-    body = publish.make_body(REGIONAL_PRICES, packed_regional(build), [F.col(c) for c in cols], ["fuel", "code"])
+    body = publish.make_body(REGIONAL_PRICES, packed or packed_regional(build), [F.col(c) for c in cols], ["fuel", "code"])
     return publish.Document(REGIONAL_PRICES, header, body)
 
 
@@ -203,10 +203,12 @@ def read_stamps(spark: SparkSession, path: str) -> DataFrame:
 
 
 def all_documents(build: FuelBuild) -> list[publish.Document]:
+    """The five documents, ready to be written. Numbering and ordering the series of a
+    document read its arrays several times, so the arrays are computed once and stored."""
     return [
-        weekly_margins_document(build),
-        daily_margins_document(build),
-        retail_document(build),
+        weekly_margins_document(build, store_once(packed_weekly_margins(build), "packed")),
+        daily_margins_document(build, store_once(packed_daily_margins(build), "packed")),
+        retail_document(build, store_once(packed_retail(build), "packed")),
         exchange_rates_document(build),
-        regional_document(build),
+        regional_document(build, store_once(packed_regional(build), "packed")),
     ]

@@ -128,6 +128,15 @@ def test_full_build_publishes_then_keeps_unchanged(spark, clean_dir, tmp_path):
     assert failed() == {"V10", "VP", "V8b"}
 
 
+def test_documents_are_written_from_stored_arrays(spark, data_root):
+    """Numbering, ordering and writing a document read its arrays; none computes them again."""
+    b = FuelBuild.load(spark, f"{data_root}/sf0.001")
+    for doc in documents.all_documents(b):
+        if doc.name != documents.EXCHANGE_RATES:
+            assert doc.body.inputFiles() and all("/packed-" in file for file in doc.body.inputFiles()), doc.name
+    assert all("/week-axis-" in file for file in b.week_axis.inputFiles())
+
+
 def test_repeated_stored_spot_row_fails_its_check(spark, clean_dir):
     b = FuelBuild.load(spark, clean_dir)
     tables = quality.staging_tables(b)
