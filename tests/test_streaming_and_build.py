@@ -137,6 +137,11 @@ def test_documents_are_written_from_stored_arrays(spark, data_root):
     assert all("/week-axis-" in file for file in b.week_axis.inputFiles())
 
 
+def test_bulletin_cells_are_read_once(spark, data_root):
+    b = FuelBuild.load(spark, f"{data_root}/sf0.001")
+    assert not any("workbook_cells" in file for file in b.retail_prices.inputFiles())
+
+
 def test_repeated_stored_spot_row_fails_its_check(spark, clean_dir):
     b = FuelBuild.load(spark, clean_dir)
     tables = quality.staging_tables(b)
