@@ -125,6 +125,21 @@ def test_range_aggregate_matches_brute_force(spark):
         assert (got[d][0] is None and want[0] is None) or abs(got[d][0] - want[0]) < 1e-12
 
 
+def test_range_aggregate_keeps_every_anchor(spark):
+    points = spark.sql("SELECT * FROM VALUES ('a', DATE'2026-01-01', 1.0D), ('a', DATE'2026-01-03', 4.0D), (NULL, DATE'2026-01-03', 9.0D) t(s, d, v)")
+    anchors = spark.sql("SELECT * FROM VALUES ('a', DATE'2026-01-04'), ('a', DATE'2026-01-04'), ('b', DATE'2026-01-04'), (NULL, DATE'2026-01-03') t(s, d)")
+    got = ts.range_aggregate(anchors, points, ["s"], "d", "v", 7).collect()
+    assert sorted(((r.s, r.d.day, r.mean_value, r.n_obs) for r in got), key=str) == [
+        ("a", 4, 2.5, 2), ("a", 4, 2.5, 2), ("b", 4, None, 0), (None, 3, None, 0)
+    ]
+
+
+def test_range_aggregate_leaves_series_where_they_are(spark):
+    points = spark.range(9).select(F.col("id").alias("s"), F.lit(D(2026, 1, 5)).alias("d"), F.lit(1.0).alias("v")).repartition("s")
+    plan = ts.range_aggregate(points, points, ["s"], "d", "v", 7)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_asof_join_matches_brute_force(spark):
     rng = random.Random(11)
     rates = [("USD", D(2021, 11, 15) + dt.timedelta(days=rng.randint(0, 120)), float(i)) for i in range(40)]

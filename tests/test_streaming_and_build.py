@@ -142,6 +142,13 @@ def test_bulletin_cells_are_read_once(spark, data_root):
     assert not any("workbook_cells" in file for file in b.retail_prices.inputFiles())
 
 
+def test_days_of_a_market_are_shuffled_once(spark, data_root):
+    b = FuelBuild.load(spark, f"{data_root}/sf0.001")
+    plan = b.range_aggregate._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert "series_key" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
+
+
 def test_repeated_stored_spot_row_fails_its_check(spark, clean_dir):
     b = FuelBuild.load(spark, clean_dir)
     tables = quality.staging_tables(b)
