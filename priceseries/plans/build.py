@@ -23,7 +23,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -110,16 +109,14 @@ def write_staging(b: FuelBuild, root: str) -> tuple[dict, FuelBuild]:
     data with the lineage cut at each table.
 
     Tables of one dependency level are independent, so they are written as
-    concurrent Spark jobs; the parsed feed rows, read by both the current
-    observations and the raw spot rows, are persisted while that level runs.
+    concurrent Spark jobs. The current observations and the raw spot rows each
+    parse the feed rows, which takes less than keeping all parsed rows does.
     """
     sb = FuelBuild(b.spark, b.inputs, b.settings, cut_lineage=False)
     stored = {}
     meta_path = _join(root, "staging", "build_meta")
     _settings_row(b).write.mode("overwrite").parquet(meta_path)
     stored["build_meta"] = b.spark.read.parquet(meta_path)
-    parsed = sb.clean_observations.persist(StorageLevel.MEMORY_AND_DISK)
-    sb.__dict__["clean_observations"] = parsed
 
     def write(item: tuple[str, DataFrame, tuple]) -> None:
         path, df, partitions = item
@@ -133,8 +130,6 @@ def write_staging(b: FuelBuild, root: str) -> tuple[dict, FuelBuild]:
             for name, attribute in level:
                 stored[name] = read_staging(b.spark, _join(root, "staging", name), planned[name].schema)
                 sb.__dict__[attribute] = stored[name]
-            if parsed.is_cached:
-                parsed.unpersist()
         quarantine.result()
     return stored, sb
 

@@ -83,6 +83,15 @@ def test_latest_landing_is_an_associative_merge(spark):
     assert sorted(whole.collect()) == sorted(merged.collect())
 
 
+def test_landed_rows_are_sorted_once(spark):
+    """Landed rows are many, so they are neither sorted nor aggregated before they are shuffled."""
+    rows = feed(spark, [("S", "2024-01-02", "1", "u", "spot", 1, 1, T(2024, 1, 3))])
+    plan = feeds.ingest_feed_observations(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    before = plan[plan.index("Exchange"):]
+    assert "Aggregate" not in before and "Sort" not in before
+
+
 def test_audit_pages_counts_repeats_and_gaps(spark):
     rows = [("S", "2024-01-02", "1", "u", "spot", 1, p, T(2024, 1, 3)) for p in (1, 2) for _ in range(3)]
     rows += [("S", "2024-01-02", "1", "u", "spot", 2, 2, T(2024, 1, 3))]  # batch 2 lacks page 1
