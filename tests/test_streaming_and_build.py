@@ -142,6 +142,14 @@ def test_bulletin_cells_are_read_once(spark, data_root):
     assert not any("workbook_cells" in file for file in b.retail_prices.inputFiles())
 
 
+def test_another_day_does_not_compute_stored_tables_again(spark, data_root):
+    b = FuelBuild.load(spark, f"{data_root}/sf0.001")
+    later = b.stamped(dt.date(2026, 9, 1))
+    assert later.settings.as_of == dt.date(2026, 9, 1)
+    for name in ("observations", "bulletin_prices", "week_axis", "day_axis"):
+        assert getattr(later, name).inputFiles() == getattr(b, name).inputFiles(), name
+
+
 def test_days_of_a_market_are_shuffled_once(spark, data_root):
     b = FuelBuild.load(spark, f"{data_root}/sf0.001")
     plan = b.range_aggregate._jdf.queryExecution().executedPlan().toString()
