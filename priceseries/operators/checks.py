@@ -152,25 +152,31 @@ def check_trailing_mean(trailing: DataFrame, recount: DataFrame, min_obs: int, t
 
     ``trailing``: market, series_key (with _ma7), obs_date, usd_per_bbl.
     ``recount``: market, series_key, obs_date, mean_usd_per_bbl, n_obs.
-    Kinds: orphan, missing, thin, off.
+    Kinds: orphan, missing, thin, off. A day has one violation at most.
+
+    Both are put below each other and not joined: where each holds a market in one
+    task, nothing is shuffled.
     """
-    t = trailing.select(
-        "market",
-        F.regexp_replace("series_key", "_ma7$", "").alias("series_key"),
-        "obs_date",
-        F.col("usd_per_bbl").alias("avg"),
-        F.lit(True).alias("_t"),
+    key = ["market", "series_key", "obs_date"]
+    t = trailing.select("market", F.regexp_replace("series_key", "_ma7$", "").alias("series_key"), "obs_date", F.col("usd_per_bbl").alias("avg"), F.lit(1).alias("_t"))
+    r = recount.select(*key, "mean_usd_per_bbl", "n_obs", F.lit(1).alias("_r"))
+    days = t.unionByName(r, allowMissingColumns=True).groupBy(*key).agg(
+        F.count("_t").alias("_t"),
+        F.count("_r").alias("_r"),
+        F.count("avg").alias("_avgs"),
+        F.min("avg").alias("_low"),
+        F.max("avg").alias("_high"),
+        F.max("mean_usd_per_bbl").alias("_mean"),
+        F.coalesce(F.max("n_obs"), F.lit(0)).alias("_n"),
     )
-    r = recount.select("market", "series_key", "obs_date", "mean_usd_per_bbl", "n_obs", F.lit(True).alias("_r"))
-    j = t.join(r, ["market", "series_key", "obs_date"], "full_outer")
-    n = F.coalesce(F.col("n_obs"), F.lit(0))
+    covered = F.col("_n") >= min_obs
     kind = (
-        F.when(F.col("_r").isNull(), F.lit("orphan"))
-        .when((n >= min_obs) & F.col("avg").isNull(), F.lit("missing"))
-        .when((n < min_obs) & F.col("avg").isNotNull(), F.lit("thin"))
-        .when(F.col("avg").isNotNull() & (F.abs(F.col("avg") - F.col("mean_usd_per_bbl")) > tolerance), F.lit("off"))
+        F.when(F.col("_r") == 0, F.lit("orphan"))
+        .when(covered & ((F.col("_t") == 0) | (F.col("_avgs") < F.col("_t"))), F.lit("missing"))
+        .when(~covered & (F.col("_avgs") > 0), F.lit("thin"))
+        .when((F.col("_high") - F.col("_mean") > tolerance) | (F.col("_mean") - F.col("_low") > tolerance), F.lit("off"))
     )
-    return j.select(
+    return days.select(
         F.lit("V14").alias("check"), "market", F.concat("series_key", F.lit("_ma7")).alias("series_key"), "obs_date", kind.alias("kind")
     ).where(F.col("kind").isNotNull())
 

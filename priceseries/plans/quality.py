@@ -100,7 +100,8 @@ def leg_coverage_check(b: FuelBuild) -> DataFrame:
 
 
 def trailing_mean_check(b: FuelBuild) -> DataFrame:
-    return checks.check_trailing_mean(b.trailing_means, b.range_aggregate, b.settings.min_week_obs)
+    """Means go to the task of their market, where the recount is."""
+    return checks.check_trailing_mean(b.trailing_means.repartition("market"), b.range_aggregate, b.settings.min_week_obs)
 
 
 def day_axis_unique_check(b: FuelBuild) -> DataFrame:

@@ -47,6 +47,15 @@ def test_trailing_mean_faults(spark):
     assert got == {(D(2024, 1, 4), "off"), (D(2024, 1, 9), "orphan"), (D(2024, 1, 2), "thin"), (D(2024, 1, 5), "missing")}
 
 
+def test_published_means_meet_their_recount_where_it_is(spark):
+    """Means and recount that hold each market in one task are compared there."""
+    means = spark.createDataFrame([("M", "k_ma7", D(2024, 1, 3), 20.0)], "market string, series_key string, obs_date date, usd_per_bbl double")
+    recount = spark.createDataFrame([("M", "k", D(2024, 1, 3), 21.0, 3)], "market string, series_key string, obs_date date, mean_usd_per_bbl double, n_obs bigint")
+    found = checks.check_trailing_mean(means.repartition("market"), recount.repartition("market"), 3)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert [r["kind"] for r in found.collect()] == ["off"]
+
+
 def test_leg_coverage_recounts_daily_rows(spark):
     pivot = spark.createDataFrame(
         [("M", D(2024, 1, 1), 2.5, 80.0, None)],
