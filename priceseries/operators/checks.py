@@ -71,8 +71,14 @@ def check_unique(df: DataFrame, keys, check: str) -> DataFrame:
 
 
 def check_spot_unique(clean_spot: DataFrame) -> DataFrame:
-    """V2a: raw spot rows repeating on (series, obs_date)."""
-    return check_unique(clean_spot, ["series", "obs_date"], "V2a")
+    """V2a: raw spot rows repeating on (series, obs_date).
+
+    The days of a week are counted side by side, so a series has one row a week to
+    shuffle and not one a day."""
+    weekday = F.coalesce(F.weekday("obs_date"), F.lit(0))  # 0 is Monday
+    weeks = clean_spot.groupBy("series", monday_of("obs_date").alias("_week")).agg(*[F.count_if(weekday == i).alias(f"_{i}") for i in range(7)])
+    days = F.array(*[F.struct(F.date_add("_week", i).alias("obs_date"), F.col(f"_{i}").alias("n")) for i in range(7)])
+    return weeks.select(F.lit("V2a").alias("check"), "series", F.inline(days)).where("n > 1")
 
 
 def check_survey_unique(bulletin_prices: DataFrame, us_retail_raw: DataFrame) -> DataFrame:

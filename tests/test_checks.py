@@ -56,6 +56,15 @@ def test_published_means_meet_their_recount_where_it_is(spark):
     assert [r["kind"] for r in found.collect()] == ["off"]
 
 
+def test_repeats_are_counted_by_week(spark):
+    """A series has one row a week to shuffle; a repeat is still found on its day."""
+    days = [D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 2), D(2024, 1, 7), D(2024, 1, 8), D(2024, 1, 14), D(2024, 1, 14), D(2024, 1, 14)]
+    found = checks.check_spot_unique(spark.createDataFrame([("S", day) for day in days], "series string, obs_date date"))
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "obs_date" not in shuffles[0]
+    assert {(r["obs_date"], r["n"]) for r in found.collect()} == {(D(2024, 1, 2), 2), (D(2024, 1, 14), 3)}
+
+
 def test_leg_coverage_recounts_daily_rows(spark):
     pivot = spark.createDataFrame(
         [("M", D(2024, 1, 1), 2.5, 80.0, None)],
