@@ -25,6 +25,11 @@ def week(n):
     return MONDAY + dt.timedelta(weeks=n)
 
 
+def shuffles(df):
+    """How often the plan of ``df`` deals out rows by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def rows_of(df, *order):
     return [tuple(r) for r in df.orderBy(*order).collect()]
 
@@ -140,6 +145,11 @@ def test_a_margin_becomes_known_and_settles(spark):
     assert (got["first_at"].day, got["settled_at"].day) == (10, 15)
 
 
+def test_landed_rows_are_shuffled_once_for_settling(spark):
+    rows = spot_rows(spark, [("brent", 0, 7, 1, 80.0)])
+    assert shuffles(vintages.margin_settling(vintages.value_changes(rows, F.col("landed_at")), 3)) == 1
+
+
 def test_a_withdrawn_landing_gives_way_to_the_next_best(spark):
     landed = [(leg, d, 7, 1, v) for leg, v in (("brent", 80.0), ("ulsd", 2.0)) for d in range(3)]
     landed += [("brent", 0, 8, 2, 83.0), ("brent", 1, 6, 3, 99.0)]  # batch 3 was superseded before
