@@ -150,6 +150,10 @@ def test_landed_rows_are_shuffled_once_for_settling(spark):
     assert shuffles(vintages.margin_settling(vintages.value_changes(rows, F.col("landed_at")), 3)) == 1
 
 
+def test_landed_rows_are_shuffled_once_for_withdrawals(spark):
+    assert shuffles(vintages.margins_without_landing(spot_rows(spark, [("brent", 0, 7, 1, 80.0)]), 3)) == 1
+
+
 def test_a_withdrawn_landing_gives_way_to_the_next_best(spark):
     landed = [(leg, d, 7, 1, v) for leg, v in (("brent", 80.0), ("ulsd", 2.0)) for d in range(3)]
     landed += [("brent", 0, 8, 2, 83.0), ("brent", 1, 6, 3, 99.0)]  # batch 3 was superseded before
