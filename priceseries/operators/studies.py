@@ -22,9 +22,10 @@ def response_to_moves(crude: DataFrame, pump: DataFrame, lags: int = 12) -> Data
     """How far each pump series has moved some weeks after crude rose or fell.
 
     ``crude``: week_start and value (USD per barrel), ``pump``: series, week_start and
-    value (USD per gallon), both without NULL values. Each weekly rise or fall of crude
-    is one event. It fans out to the weeks 0 to ``lags`` after it, which meet the pump
-    prices by equality; there is one event a week at most, so events are broadcast.
+    value (USD per gallon), both without NULL values and with one value a week. Each
+    weekly rise or fall of crude is one event; there is one a week at most, so events
+    are broadcast. All weeks of a pump series are in one task, where each looks up the
+    prices of the weeks after it; their number is bounded by the date span.
     Columns: series, direction, lag, n_weeks, crude_change, pump_change, pass_through.
     """
     before = crude.select(F.date_add("week_start", 7).alias("week_start"), F.col("value").alias("before"))
@@ -34,12 +35,12 @@ def response_to_moves(crude: DataFrame, pump: DataFrame, lags: int = 12) -> Data
         F.when(change > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"),
         change.alias("crude_change"),
     )
-    started = pump.join(F.broadcast(events), "week_start").select(
-        "series", "direction", "crude_change", F.col("value").alias("start_value"), "week_start",
-        F.explode(F.sequence(F.lit(0), F.lit(lags))).alias("lag"),
-    )
-    started = started.withColumn("week_start", F.date_add("week_start", 7 * (F.col("lag") + 1)))
-    moves = started.join(pump, ["series", "week_start"]).withColumn("pump_change", F.col("value") - F.col("start_value"))
+    in_time = Window.partitionBy("series").orderBy(F.unix_date("week_start"))
+    later = [F.max("value").over(in_time.rangeBetween(7 * (lag + 1), 7 * (lag + 1))) for lag in range(lags + 1)]
+    after = F.array(*[F.struct(F.lit(lag).alias("lag"), value.alias("later")) for lag, value in enumerate(later)])
+    started = pump.withColumn("after", after).join(F.broadcast(events), "week_start")
+    moves = started.select("series", "direction", "crude_change", "value", F.inline("after")).where("later IS NOT NULL")
+    moves = moves.withColumn("pump_change", F.col("later") - F.col("value"))
     means = moves.groupBy("series", "direction", "lag").agg(
         F.count("*").alias("n_weeks"), exact_mean("crude_change").alias("crude_change"), _no_noise(exact_mean("pump_change")).alias("pump_change")
     )

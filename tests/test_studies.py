@@ -80,6 +80,14 @@ def test_pump_prices_follow_crude(spark):
     assert [round(x, 9) for r in got for x in r[4:]] == [4.2, 0.05, 0.5, 4.2, 0.1, 1.0, -4.2, 0.0, 0.0]
 
 
+def test_weeks_of_a_pump_series_are_shuffled_once(spark):
+    crude = spark.createDataFrame([(week(0), 80.0), (week(1), 84.2)], "week_start date, value double").coalesce(1)
+    pump = spark.createDataFrame([("a", week(0), 3.0), ("a", week(1), 3.05)], "series string, week_start date, value double")
+    plan = studies.response_to_moves(crude, pump)._jdf.queryExecution().executedPlan().toString()
+    by_series = [line for line in plan.splitlines() if "Exchange hashpartitioning(series" in line]
+    assert len(by_series) == 1 and "week_start" not in by_series[0].split(")")[0]
+
+
 def test_a_missing_week_ends_a_stretch(spark):
     sides = [(0, 1.0, "above"), (1, 4.0, "above"), (3, 2.0, "above"), (4, -1.0, "below"), (5, None, "none"), (6, -2.0, "below"), (7, None, "none")]
     weeks = spark.createDataFrame([("m", "s", week(n), d, s) for n, d, s in sides], "market string, series_key string, week_start date, diff double, side string")
