@@ -59,10 +59,13 @@ def late_arrivals(clean: DataFrame) -> DataFrame:
 
     Columns: feed, delay_weeks, n_rows (late landed rows, repeats removed),
     n_series, first_obs_date, last_obs_date.
+
+    The first runs have one row per feed and date, bounded by the date span, and are
+    broadcast. So only late rows are shuffled and compared to remove repeats.
     """
-    rows = clean.select("series", "feed", "obs_date", "batch_id", "landed_at", "value").distinct()
-    first = first_run_after(clean)
-    late = rows.join(first, ["feed", "obs_date"], "inner").where(F.col("landed_at") > F.col("first_run_at"))
+    rows = clean.select("series", "feed", "obs_date", "batch_id", "landed_at", "value")
+    first = F.broadcast(first_run_after(clean))
+    late = rows.join(first, ["feed", "obs_date"], "inner").where(F.col("landed_at") > F.col("first_run_at")).distinct()
     delay = F.floor(F.datediff(F.to_date("landed_at"), F.to_date("first_run_at")) / 7).cast("int")
     return late.groupBy("feed", delay.alias("delay_weeks")).agg(
         F.count(F.lit(1)).alias("n_rows"),

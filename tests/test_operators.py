@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from priceseries.functions.columns import exact_mean, excel_serial_to_date, iso_date, parse_decimal, round_half_away
 from priceseries.functions.labels import label_country, label_fuel, label_matches, label_tax
-from priceseries.operators import pricing, publish, views
+from priceseries.operators import history, pricing, publish, views
 from priceseries.operators import timeseries as ts
 from priceseries.sources import bulletin, feeds
 
@@ -342,3 +342,13 @@ def test_the_grid_of_series_and_dates_is_not_broadcast(spark):
     crosses = [line.index("BroadcastNestedLoopJoin") for line in plan if "BroadcastNestedLoopJoin" in line]
     joins = [line.index("BroadcastHashJoin") for line in plan if "BroadcastHashJoin" in line and "LeftSemi" not in line]
     assert crosses and all(cross < join for cross in crosses for join in joins)
+
+
+def test_landed_rows_meet_their_first_run_where_they_are(spark):
+    """First runs are broadcast, so rows that were not late drop before anything is shuffled."""
+    rows = [("S", "spot", D(2024, 1, 2), 1, T(2024, 1, 3), 1.0)] + 2 * [("S", "spot", D(2024, 1, 2), 2, T(2024, 1, 12), 2.0)]
+    clean = spark.createDataFrame(rows, "series string, feed string, obs_date date, batch_id long, landed_at timestamp, value double")
+    late = history.late_arrivals(clean)
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert [(r["feed"], r["delay_weeks"], r["n_rows"]) for r in late.collect()] == [("spot", 1, 1)]
