@@ -146,10 +146,16 @@ HEADER_SCHEMA = """kind string, document string, axis_name string, axis array<st
         sources:array<struct<name:string, url:string, licence:string, series:array<string>>>>"""
 
 
+def header_of(text: str):
+    """The header that a document line holds, NULL for other lines. Those without the
+    word are not parsed."""
+    parsed = F.from_json(F.when(F.contains(F.col(text), F.lit("header")), F.col(text)), HEADER_SCHEMA)
+    return F.when(parsed["kind"] == "header", parsed)
+
+
 def parse_header(lines: DataFrame) -> DataFrame:
     """The header lines of read documents as typed rows."""
-    parsed = lines.select(F.from_json("text", HEADER_SCHEMA).alias("h"))
-    return parsed.where(F.col("h.kind") == "header").select("h.*")
+    return lines.select(header_of("text").alias("h")).where("h IS NOT NULL").select("h.*")
 
 
 def unpack_series(header: DataFrame, body: DataFrame, keys, position_col: str = "position", date_col: str = "week_start") -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from priceseries.config import DEFAULT_SETTINGS, BuildSettings
 from priceseries.operators import publish
 from priceseries.plans import documents, quality
-from priceseries.plans.fuel import FuelBuild
+from priceseries.plans.fuel import FuelBuild, store_once
 
 
 class BuildFailed(RuntimeError):
@@ -146,17 +146,22 @@ def stored_build(spark: SparkSession, b: FuelBuild, stored: dict) -> FuelBuild:
 def document_checks(lines: DataFrame, strict: bool) -> DataFrame:
     """All checks of stored documents (``publish.read_document_lines``) as (check, key)
     rows. ``strict`` is the setting of the build they belong to."""
-    spark = lines.sparkSession
-    headers = publish.parse_header(lines)
+    return document_faults(store_once(quality.line_facts(lines), "document-lines"), strict)
+
+
+def document_faults(facts: DataFrame, strict: bool) -> DataFrame:
+    """:func:`document_checks` of documents whose lines are known (``quality.line_facts``)."""
+    spark = facts.sparkSession
+    headers = facts.where("header IS NOT NULL").select("header.*")
     names = spark.createDataFrame([(n,) for n in documents.DOCUMENT_NAMES], "key string")
-    stored = lines.select(F.regexp_extract("folder", r"[^/]+$", 0).alias("key")).distinct()
+    stored = facts.select(F.regexp_extract("folder", r"[^/]+$", 0).alias("key")).distinct()
     stamps = names.join(headers.select(F.col("document").alias("key"), "meta.synthetic"), "key", "left")
     wrong = stamps.where(~F.col("synthetic").eqNullSafe(F.lit(not strict)))
     parts = [
         wrong.where((F.col("key") == documents.WEEKLY_MARGINS) & F.col("synthetic").isNotNull()).select(F.lit("VP").alias("check"), "key"),
         names.join(stored, "key", "left_anti").select(F.lit("V8").alias("check"), F.concat("key", F.lit(":missing")).alias("key")),
-        quality.document_shape_check(lines).select("check", F.concat_ws(":", "document", "fault").alias("key")),
-        quality.written_arrays_check(lines),
+        quality.shape_faults(facts).select("check", F.concat_ws(":", "document", "fault").alias("key")),
+        quality.array_faults(facts),
         quality.shared_axis_check(headers.where(F.col("document").isin(*documents.WEEKLY_DOCUMENTS))).select(
             "check", F.col("document").alias("key")
         ),
@@ -174,10 +179,9 @@ def write_documents(b: FuelBuild, root: str) -> None:
         publish.write_document(doc, _join(root, doc.name))
 
 
-def stored_lines(spark: SparkSession, root: str, replaced: dict[str, str] | None = None) -> DataFrame:
-    """Lines of the documents stored below ``root``; those named in ``replaced`` are
-    read from the folders given there."""
-    return publish.read_document_lines(spark, [(replaced or {}).get(n, _join(root, n)) for n in documents.DOCUMENT_NAMES])
+def stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the documents stored below ``root``."""
+    return publish.read_document_lines(spark, [_join(root, n) for n in documents.DOCUMENT_NAMES])
 
 
 def document_check_report(lines: DataFrame, strict: bool) -> DataFrame:

@@ -263,27 +263,69 @@ WRITTEN_ARRAYS = {
     documents.REGIONAL_PRICES: "V11b",
     documents.DAILY_MARGINS: "V17",
 }
-_ENTRY_SCHEMA = """kind string, entry struct<market:string, key:string, cc:string, fuel:string, tax:string,
-    code:string, currency:string, values:array<double>, rates:array<double>>"""
+SERIES_NAMES = tuple(sorted({key for names in documents.SERIES_KEYS.values() for key in names}))
+_ENTRY_SCHEMA = f"""kind string, entry struct<{", ".join(f"{name}:string" for name in SERIES_NAMES)},
+    values:array<double>, rates:array<double>>"""
+
+
+def line_facts(lines: DataFrame) -> DataFrame:
+    """What the checks need to know about each line of stored documents
+    (``publish.read_document_lines``), without its values. Several checks read it, so
+    storing it lets them parse the lines once.
+
+    Columns: folder; shape, what the line holds whatever its form; header, where it is
+    one (``publish.HEADER_SCHEMA``); and series, the names and array sizes of an entry.
+    """
+
+    def part(path: str, kind: str = "variant"):
+        return F.try_variant_get("json", f"$.{path}", kind)
+
+    def is_a(path: str, kind: str):
+        return F.coalesce(F.schema_of_variant(part(path)).startswith(kind), F.lit(False))
+
+    shape = F.struct(
+        F.col("json").isNull().alias("broken"),
+        part("kind", "string").alias("kind"),
+        part("ord", "int").alias("ord"),
+        part("document", "string").alias("document"),
+        part("axis_name", "string").alias("axis_name"),
+        is_a("axis", "ARRAY").alias("axis"),
+        is_a("meta", "OBJECT").alias("meta"),
+        is_a("meta.synthetic", "BOOLEAN").alias("synthetic"),
+        is_a("entry.values", "ARRAY").alias("values"),
+        is_a("entry.rates", "ARRAY").alias("rates"),
+        *[part(f"entry.{name}", "string").isNotNull().alias(f"with_{name}") for name in SERIES_NAMES],
+    )
+    parsed = lines.select("folder", shape.alias("shape"), publish.header_of("text").alias("header"), F.from_json("text", _ENTRY_SCHEMA).alias("e"))
+    series = F.struct(
+        *[F.col(f"e.entry.{name}").alias(name) for name in SERIES_NAMES],
+        F.size("e.entry.values").alias("n_values"),
+        F.size("e.entry.rates").alias("n_rates"),
+        F.exists("e.entry.rates", lambda x: x.isNull()).alias("rate_gap"),
+    )
+    return parsed.select("folder", "shape", "header", F.when(F.col("e.kind") == "entry", series).alias("series"))
 
 
 def written_arrays_check(lines: DataFrame) -> DataFrame:
     """V9, V10, V11, V11b and V17 on documents as they are stored
-    (``publish.read_document_lines``): series whose array is absent or not as
-    long as the document's axis, unless it may be empty, and rates with a NULL.
+    (``publish.read_document_lines``): see :func:`array_faults`."""
+    return array_faults(line_facts(lines))
+
+
+def array_faults(facts: DataFrame) -> DataFrame:
+    """Series whose array is absent or not as long as the document's axis, unless it
+    may be empty, and rates with a NULL. ``facts`` are those of :func:`line_facts`.
     Columns: check, key."""
-    header = lines.select("folder", F.from_json("text", publish.HEADER_SCHEMA).alias("h")).where("h.kind = 'header'")
-    axes = header.select("folder", "h.document", F.size("h.axis").alias("axis_n"))
-    entries = lines.select("folder", F.from_json("text", _ENTRY_SCHEMA).alias("e")).where("e.kind = 'entry'")
-    series = entries.select("folder", "e.entry.*").join(F.broadcast(axes), "folder")
+    axes = facts.where("header IS NOT NULL").select("folder", "header.document", F.size("header.axis").alias("axis_n"))
+    series = facts.where("series IS NOT NULL").select("folder", "series.*").join(F.broadcast(axes), "folder")
     out = None
     for document, check in WRITTEN_ARRAYS.items():
-        array = F.col("rates" if document == documents.EXCHANGE_RATES else "values")
-        right = F.size(array) == F.col("axis_n")
+        size = F.col("n_rates" if document == documents.EXCHANGE_RATES else "n_values")
+        right = size == F.col("axis_n")
         if document == documents.EXCHANGE_RATES:
-            right = right & ~F.exists(array, lambda x: x.isNull())
+            right = right & ~F.col("rate_gap")
         if document in documents.EMPTY_ALLOWED:
-            right = right | ((F.size(array) == 0) & F.col("key").isin(*documents.EMPTY_ALLOWED[document]))
+            right = right | ((size == 0) & F.col("key").isin(*documents.EMPTY_ALLOWED[document]))
         bad = series.where((F.col("document") == document) & ~F.coalesce(right, F.lit(False)))
         bad = bad.select(F.lit(check).alias("check"), F.concat_ws("|", *documents.SERIES_KEYS[document]).alias("key"))
         out = bad if out is None else out.unionByName(bad)
@@ -295,7 +337,7 @@ def shared_axis_check(headers: DataFrame, reference: str = documents.WEEKLY_MARG
     margins document's (which must itself be non-NULL). ``headers``:
     document, axis."""
     ref = headers.where(F.col("document") == reference).select(F.col("axis").alias("_ref"))
-    j = headers.crossJoin(ref)
+    j = headers.crossJoin(F.broadcast(ref))
     bad = F.col("axis").isNull() | F.col("_ref").isNull() | ~F.col("axis").eqNullSafe(F.col("_ref"))
     missing_ref = ref.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0).select(
         F.lit("V12").alias("check"), F.lit(reference).alias("document")
@@ -346,7 +388,13 @@ def stamp_and_pairing_check(meta: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def document_shape_check(lines: DataFrame) -> DataFrame:
-    """V8 on documents read back as raw JSON lines (``publish.read_document_lines``).
+    """V8 on documents read back as raw JSON lines (``publish.read_document_lines``):
+    see :func:`shape_faults`."""
+    return shape_faults(line_facts(lines))
+
+
+def shape_faults(facts: DataFrame) -> DataFrame:
+    """Documents whose lines (:func:`line_facts`) do not make a whole document.
 
     Per document the first fault wins: no header, a line that is not JSON, no closing
     line or a gap between the series, an axis that is not an array, weeks in the daily
@@ -354,30 +402,16 @@ def document_shape_check(lines: DataFrame) -> DataFrame:
     no values, rates that are not arrays, a synthetic flag that is not a boolean.
     Columns: check, document, fault.
     """
-
-    def part(path: str, kind: str = "variant"):
-        return F.try_variant_get("json", f"$.{path}", kind)
-
-    def is_a(path: str, kind: str):
-        return F.coalesce(F.schema_of_variant(part(path)).startswith(kind), F.lit(False))
-
-    kind = part("kind", "string")
-    is_header, is_series = kind == "header", kind == "entry"
-    keys = sorted({key for names in documents.SERIES_KEYS.values() for key in names})
-    found = lines.groupBy("folder").agg(
-        F.max(F.when(is_header, part("document", "string"))).alias("document"),
-        F.max(F.when(is_header, part("axis_name", "string"))).alias("axis_name"),
-        *[
-            F.coalesce(F.max(F.when(is_header, is_a(path, kind))), F.lit(False)).alias(name)
-            for name, path, kind in (("axis", "axis", "ARRAY"), ("meta", "meta", "OBJECT"), ("synthetic", "meta.synthetic", "BOOLEAN"))
-        ],
-        F.count_if(F.col("json").isNull()).alias("broken"),
-        F.count_if(kind == "end").alias("ends"),
+    is_header, is_series = F.col("kind") == "header", F.col("kind") == "entry"
+    found = facts.select("folder", "shape.*").groupBy("folder").agg(
+        F.max(F.when(is_header, F.col("document"))).alias("document"),
+        F.max(F.when(is_header, F.col("axis_name"))).alias("axis_name"),
+        *[F.coalesce(F.max(F.when(is_header, F.col(name))), F.lit(False)).alias(name) for name in ("axis", "meta", "synthetic")],
+        F.count_if("broken").alias("broken"),
+        F.count_if(F.col("kind") == "end").alias("ends"),
         F.count_if(is_series).alias("series"),
-        F.max(F.when(is_series, part("ord", "int"))).alias("last"),
-        F.count_if(is_series & is_a("entry.values", "ARRAY")).alias("values"),
-        F.count_if(is_series & is_a("entry.rates", "ARRAY")).alias("rates"),
-        *[F.count_if(is_series & part(f"entry.{key}", "string").isNotNull()).alias(f"with_{key}") for key in keys],
+        F.max(F.when(is_series, F.col("ord"))).alias("last"),
+        *[F.count_if(is_series & F.col(name)).alias(name) for name in ("values", "rates", *[f"with_{n}" for n in SERIES_NAMES])],
     )
     keyless = F.lit(False)
     for document, names in documents.SERIES_KEYS.items():

@@ -228,3 +228,11 @@ def test_stored_arrays_are_held_against_the_stored_axis(spark, tmp_path):
     assert {(r["check"], r["key"]) for r in found} == {
         ("V9", "B|ulsd_brent"), ("V10", "FI|diesel|with"), ("V11", "USD"), ("V11", "NOK"), ("V11b", "AR1|diesel"), ("V17", "A|ulsd_brent"),
     }
+
+
+def test_document_lines_are_parsed_once_for_all_checks(spark, tmp_path):
+    (tmp_path / "weekly_margins").mkdir()
+    (tmp_path / "weekly_margins" / "part-0.txt").write_text('{"kind":"header","document":"weekly_margins"}')
+    found = build.document_checks(publish.read_document_lines(spark, f"{tmp_path}/*"), True)
+    assert "from_json" not in found._jdf.queryExecution().executedPlan().toString().lower()
+    assert "V8" in {r["check"] for r in found.collect()}
