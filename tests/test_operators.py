@@ -352,3 +352,10 @@ def test_landed_rows_meet_their_first_run_where_they_are(spark):
     plan = late._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
     assert [(r["feed"], r["delay_weeks"], r["n_rows"]) for r in late.collect()] == [("spot", 1, 1)]
+
+
+def test_packing_compares_dates_without_a_function_per_pair(spark):
+    aligned = spark.createDataFrame([("a", D(2024, 1, 8), 2.0), ("a", D(2024, 1, 1), None)], "key string, week_start date, value double")
+    packed = ts.pack_series(aligned, ["key"], "week_start", "value")
+    assert packed.first()["values"] == [None, 2.0]
+    assert "lambda" not in packed._jdf.queryExecution().executedPlan().toString()
