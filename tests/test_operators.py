@@ -354,6 +354,12 @@ def test_landed_rows_meet_their_first_run_where_they_are(spark):
     assert [(r["feed"], r["delay_weeks"], r["n_rows"]) for r in late.collect()] == [("spot", 1, 1)]
 
 
+def test_the_texts_of_a_feed_row_are_parsed_once(spark):
+    rows = feed(spark, [("S", "2024-01-02", "80", "$/BBL", "spot", 1, 1, T(2024, 1, 3))])
+    plan = feeds.clean_observations(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("try_cast(period") == 1
+
+
 def test_packing_compares_dates_without_a_function_per_pair(spark):
     aligned = spark.createDataFrame([("a", D(2024, 1, 8), 2.0), ("a", D(2024, 1, 1), None)], "key string, week_start date, value double")
     packed = ts.pack_series(aligned, ["key"], "week_start", "value")
